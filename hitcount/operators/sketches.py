@@ -1,0 +1,63 @@
+"""Bounded-memory frequency summaries.
+
+``heavy_hitters`` finds the frequent values of a column with mergeable
+Misra-Gries summaries: each task keeps at most ``capacity`` counters while
+it streams its partition (Arrow batches, counted with pandas), the task
+summaries are added per value in one small shuffle, and one last reduction
+brings the merged summary back to ``capacity`` counters.  Each counter
+under-estimates its value's count by at most n / (capacity + 1).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: dict, capacity: int) -> dict:
+    """Keep at most ``capacity`` counters by subtracting the (capacity+1)-th largest count."""
+    if len(counts) <= capacity:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[capacity]
+    return {k: v - cut for k, v in counts.items() if v > cut}
+
+
+def _summaries(column: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        n = 0
+        for batch in batches:
+            values = batch[column]
+            n += len(values)
+            for value, c in values.value_counts(dropna=True).items():
+                counts[value] = counts.get(value, 0) + int(c)
+            counts = _reduce(counts, capacity)
+        rows = [(k, v, 0) for k, v in counts.items()] + [(None, 0, n)]
+        yield pd.DataFrame(rows, columns=["value", "count", "n"])
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, capacity: int = 1000) -> DataFrame:
+    """Misra-Gries summary of ``column``: (value, estimate, n) for at most ``capacity`` values.
+
+    ``estimate`` <= true count <= ``estimate`` + n / (capacity + 1); ``n`` is
+    the number of rows summarized (nulls included in ``n`` but never counted).
+    """
+    col_type = df.schema[column].dataType.simpleString()
+    parts = df.select(column).mapInPandas(
+        _summaries(column, capacity), f"value {col_type}, count long, n long")
+    n = parts.select(F.sum("n")).scalar()
+    merged = parts.where(F.col("value").isNotNull()) \
+        .groupBy("value").agg(F.sum("count").alias("count"))
+    # The merged summary has at most capacity x tasks rows; the cut is the
+    # (capacity+1)-th largest merged count (0 when there are fewer values).
+    order = Window.orderBy(F.col("count").desc())
+    top = merged.orderBy(F.col("count").desc()).limit(capacity + 1) \
+        .withColumn("_r", F.row_number().over(order))
+    cut = top.select(F.coalesce(F.max(F.when(F.col("_r") == capacity + 1, F.col("count"))),
+                                F.lit(0))).scalar()
+    return merged.select(F.col("value"), (F.col("count") - cut).alias("estimate"), n.alias("n")) \
+                 .where(F.col("estimate") > 0)
