@@ -24,8 +24,8 @@ def url_path(target: Column | str) -> Column:
 
 
 def is_static_path(target: Column | str) -> Column:
-    """True when the path ends, ignoring case, in a static-file extension."""
-    return F.lower(url_path(target)).rlike(_STATIC_SUFFIX)
+    """True when the path ends, ignoring case, in a static-file extension (false for null)."""
+    return F.coalesce(F.lower(url_path(target)).rlike(_STATIC_SUFFIX), F.lit(False))
 
 
 def is_page(target: Column | str) -> Column:

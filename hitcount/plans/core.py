@@ -73,6 +73,14 @@ def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_page_views(inputs.hits(spark, data_dir))
 
 
+def stored_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the page-view job into a new folder and read the table back."""
+    from hitcount.jobs import build_page_views as job
+    path = scratch_path(spark, "page-views")
+    job.run(spark, tables.table_path(data_dir, "access_log"), path)
+    return storage.read_page_views(spark, path)
+
+
 def hits_mapped_to_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit mapped onto the page-view record by name, without sessionizing."""
     return hits_as_page_views(inputs.hits(spark, data_dir))
@@ -106,3 +114,55 @@ def not_found_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema-checked read of stored page views with status '404': session, remote_addr, request, step."""
     pv = storage.read_page_views(spark, tables.table_path(data_dir, "page_view_history"))
     return pv.where(F.col("status") == "404").select("session", "remote_addr", "request", "step")
+
+
+# DuckDB statements of the queries above, used to check them.
+SUM_BY_KEY_SQL = """
+SELECT l_returnflag AS key, CAST(sum(l_linenumber) AS BIGINT) AS total FROM lineitem
+WHERE l_returnflag IS NOT NULL AND l_linenumber IS NOT NULL GROUP BY l_returnflag
+"""
+
+SUM_BY_KEY_INT32_WRAP_SQL = """
+SELECT key, CAST(CASE WHEN m >= 2147483648 THEN m - 4294967296 ELSE m END AS INTEGER) AS total
+FROM (SELECT l_returnflag AS key,
+             ((sum(CAST(l_linenumber AS HUGEINT) * 1000000) % 4294967296) + 4294967296) % 4294967296 AS m
+      FROM lineitem WHERE l_returnflag IS NOT NULL AND l_linenumber IS NOT NULL GROUP BY l_returnflag)
+"""
+
+EVENTS_AS_HITS_SQL = """
+SELECT event_id AS hit_id,
+       '10.0.' || CAST(user_id // 256 AS VARCHAR) || '.' || CAST(user_id % 256 AS VARCHAR) AS remote_addr,
+       CAST(ts AS TIMESTAMPTZ) AS ts, '/' || event_type || '/' || CAST(k AS VARCHAR) AS target,
+       CASE WHEN k % 4 = 0 THEN '-' ELSE 'https://ref' || CAST(k % 4 AS VARCHAR) || '.example.com/' END AS referal,
+       'agent-' || CAST(user_id % 3 AS VARCHAR) AS useragent,
+       CAST(round(value * 100) AS BIGINT) AS bytes_send,
+       CASE WHEN event_type = 'error' THEN 500 ELSE 200 END AS status
+FROM (SELECT *, CAST(json_extract_string(props, '$.k') AS INTEGER) AS k FROM events)
+"""
+
+
+def _page_views_sql(hits_sql: str) -> str:
+    from hitcount.plans.inputs import visits_sql
+    return f"""
+SELECT session, remote_addr, strftime(ts, '%Y-%m-%d %H:%M:%S') AS timestr, target AS request,
+       step, coalesce(CAST(stay_seconds AS VARCHAR), '-') AS staylong, referal, useragent,
+       coalesce(CAST(bytes_send AS VARCHAR), '-') AS bytes_send,
+       lpad(CAST(status AS VARCHAR), 3, '0') AS status
+FROM ({visits_sql(hits_sql)})
+"""
+
+
+PAGE_VIEWS_FROM_EVENTS_SQL = _page_views_sql(EVENTS_AS_HITS_SQL)
+
+
+def _to_page_views_sql() -> str:
+    from hitcount.plans.ingest import PARSED_HITS_SQL
+    return f"""
+SELECT CAST(NULL AS VARCHAR) AS session, remote_addr, strftime(ts, '%Y-%m-%d %H:%M:%S') AS timestr,
+       target AS request, CAST(0 AS INTEGER) AS step, CAST(NULL AS VARCHAR) AS staylong, referal, useragent,
+       coalesce(CAST(bytes_send AS VARCHAR), '-') AS bytes_send, lpad(CAST(status AS VARCHAR), 3, '0') AS status
+FROM ({PARSED_HITS_SQL})
+"""
+
+
+TO_PAGE_VIEWS_SQL = _to_page_views_sql()

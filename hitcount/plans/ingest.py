@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hitcount.functions.logline import log_fields, log_time
 from hitcount.functions.times import MICROS_PER_SECOND, utc_date, utc_hour_start
 from hitcount.operators.ingest import copy_groups, hits_from_log, is_copy
+from hitcount.session import scratch_path
 from hitcount.sources import tables
 
 # DuckDB SQL used to check the Spark jobs.  LOG_LINE_FIELDS_SQL types every
@@ -56,6 +57,14 @@ def parsed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_from_log(tables.access_log(spark, data_dir))
 
 
+def stored_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the parse job into a new folder and read the hits table back."""
+    from hitcount.jobs import parse_access_log as job
+    out = scratch_path(spark, "hits")
+    job.run(spark, tables.table_path(data_dir, "access_log"), out)
+    return job.read_hits(spark, out)
+
+
 def shipped_twice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per group of access-log lines shipped more than once."""
     return copy_groups(tables.access_log(spark, data_dir))
