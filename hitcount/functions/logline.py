@@ -13,7 +13,7 @@ instead of one per field.  Everything stays a JVM-side expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month abbreviations, matched with exactly this case.
@@ -34,21 +34,28 @@ _REWRITE = ("${addr} ${ident} ${user} ${time} ${offset} ${method} ${target} "
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
-def log_fields(line: Column | str) -> Column:
-    """Struct of the raw text fields of a log line; null when the line does not match.
+def with_log_fields(df: DataFrame, line: str = "line", out: str = "_f") -> DataFrame:
+    """Add struct column ``out`` with the raw text fields of ``line``; null when it does not match.
 
     Fields: addr, ident, user, time, offset, method, target, protocol, status,
-    bytes, referer, agent (all strings, verbatim).
+    bytes, referer, agent (all strings, verbatim).  The regular expression runs
+    once per row: the rewrite is produced by a one-row generator, so later
+    filters on the parsed fields are not pushed below it (which would
+    inline and repeat the expression); a line matched iff the rewrite
+    changed it (a rewrite is always shorter, as it drops the brackets and
+    quotes), and the fields are split out of the rewrite.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    rewritten = F.regexp_replace(line, F.lit(COMBINED_LOG_PATTERN), F.lit(_REWRITE))
-    parts = F.split(rewritten, " ", 11)
+    src = F.col(line)
+    rewrite = F.regexp_replace(src, F.lit(COMBINED_LOG_PATTERN), F.lit(_REWRITE)).alias("_rw")
+    df = df.select("*", F.inline(F.array(F.struct(rewrite))))
+    df = df.withColumn("_parts", F.when(F.col("_rw") != src, F.split(F.col("_rw"), " ", 11)))
+    parts = F.col("_parts")
     quoted = F.split(parts.getItem(10), '"', 2)
     names = ["addr", "ident", "user", "time", "offset", "method", "target",
              "protocol", "status", "bytes"]
     fields = [parts.getItem(i).alias(n) for i, n in enumerate(names)]
     fields += [quoted.getItem(0).alias("referer"), quoted.getItem(1).alias("agent")]
-    return F.when(line.rlike(COMBINED_LOG_PATTERN), F.struct(*fields))
+    return df.withColumn(out, F.when(parts.isNotNull(), F.struct(*fields))).drop("_rw", "_parts")
 
 
 def log_time(time_text: Column, offset_text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcount.functions.logline import log_fields, log_time, malformed_reason
+from hitcount.functions.logline import log_time, malformed_reason, with_log_fields
 
 COPY_KEY = ("server", "file_name", "line")
 
@@ -24,8 +24,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Output: the access_log columns plus the hit columns (null for bad rows) and
     ``reason`` ('empty', 'format', 'time', or null for a well-formed line).
     """
-    f = log_fields(F.col("line"))
-    parsed = lines.withColumn("_f", f)
+    parsed = with_log_fields(lines, "line", "_f")
     ts = log_time(F.col("_f.time"), F.col("_f.offset"))
     parsed = parsed.withColumn("ts", ts)
     return parsed.select(
@@ -48,14 +47,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def first_copies(lines: DataFrame) -> DataFrame:
     """Keep one row per (server, file_name, line): the one with the smallest line_id.
 
-    A grouped ``min`` of (line_id, ingest_ts) rather than a window, so partial
-    aggregation collapses copies before the shuffle and a group of copies
-    holding a large share of the table never lands whole in one task.
+    A grouped ``min`` rather than a window, so partial aggregation collapses
+    copies before the shuffle and a group of copies holding a large share of
+    the table never lands whole in one task.  Both aggregates have
+    fixed-width buffers, so Spark plans a hash aggregation (no sort of the
+    long line keys).
     """
-    first = F.min(F.struct("line_id", "ingest_ts")).alias("_first")
-    return (lines.groupBy(*COPY_KEY).agg(first)
-            .select(F.col("_first.line_id").alias("line_id"), "server", "file_name",
-                    F.col("_first.ingest_ts").alias("ingest_ts"), "line"))
+    return (lines.groupBy(*COPY_KEY)
+            .agg(F.min("line_id").alias("line_id"),
+                 F.min_by("ingest_ts", "line_id").alias("ingest_ts"))
+            .select("line_id", "server", "file_name", "ingest_ts", "line"))
 
 
 def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -60,38 +60,43 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
           .withColumn("_next_us", F.lead("_us").over(w)))
     for c in carry:
         h = h.withColumn(f"_next_{c}", F.lead(c).over(w))
-    # A start inside the bucket (not its first hit): position and id.
-    h = h.withColumn("_start", F.when(
-        F.col("_prev_us").isNotNull() & (F.col("_us") - F.col("_prev_us") > gap_us),
-        F.struct(F.col("_rn").alias("rn"), F.col(hit_id).alias("id"))))
-    h = h.withColumn("_open", F.last("_start", ignorenulls=True).over(upto))
+    # A start inside the bucket (not its first hit): position and id of the
+    # latest such start up to each row.
+    starts = F.col("_prev_us").isNotNull() & (F.col("_us") - F.col("_prev_us") > gap_us)
+    h = (h.withColumn("_open_rn", F.last(F.when(starts, F.col("_rn")), ignorenulls=True).over(upto))
+          .withColumn("_open_id", F.last(F.when(starts, F.col(hit_id)), ignorenulls=True).over(upto)))
 
     # Pass 2: one row per (visitor, bucket); same partitioning, no new shuffle.
-    first_cols = [F.col("_us").alias("us"), F.col(hit_id).alias("id")] + [F.col(c) for c in carry]
-    summary = h.groupBy(visitor, "_b").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.struct(*first_cols), F.col("_rn")).alias("_first"),
-        F.max("_us").alias("_last_us"),
-        F.max_by(F.col("_open"), F.col("_rn")).alias("_last_open"),
-    )
+    # Fixed-width aggregates keep this a hash aggregation.
+    aggs = [F.count(F.lit(1)).alias("_n"),
+            F.min("_us").alias("_first_us"),
+            F.min_by(F.col(hit_id), F.col("_rn")).alias("_first_id"),
+            F.max("_us").alias("_last_us"),
+            F.max("_open_rn").alias("_last_open_rn"),
+            F.max_by(F.col("_open_id"), F.col("_rn")).alias("_last_open_id")]
+    aggs += [F.min_by(F.col(c), F.col("_rn")).alias(f"_first_{c}") for c in carry]
+    summary = h.groupBy(visitor, "_b").agg(*aggs)
 
     # Pass 3: across a visitor's buckets, in time order.
     ws = Window.partitionBy(visitor).orderBy("_b")
     ws_upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = (summary
                .withColumn("_prev_last_us", F.lag("_last_us").over(ws))
-               .withColumn("_next_first", F.lead("_first").over(ws))
+               .withColumn("_next_first_us", F.lead("_first_us").over(ws)))
+    for c in carry:
+        summary = summary.withColumn(f"_next_first_{c}", F.lead(f"_first_{c}").over(ws))
+    summary = (summary
                .withColumn("_cum", F.sum("_n").over(ws_upto)))
     first_starts = (F.col("_prev_last_us").isNull()
-                    | (F.col("_first.us") - F.col("_prev_last_us") > gap_us))
+                    | (F.col("_first_us") - F.col("_prev_last_us") > gap_us))
     summary = (summary
                .withColumn("_first_starts", first_starts)
                # Visit open at the end of the bucket, when it started in this bucket.
-               .withColumn("_opens_here", F.when(F.col("_last_open").isNotNull(), F.col("_last_open.id"))
-                           .when(F.col("_first_starts"), F.col("_first.id")))
+               .withColumn("_opens_here", F.when(F.col("_last_open_id").isNotNull(), F.col("_last_open_id"))
+                           .when(F.col("_first_starts"), F.col("_first_id")))
                # Hits of this bucket that belong to the visit open at its end.
-               .withColumn("_tail", F.when(F.col("_last_open").isNotNull(),
-                                           F.col("_n") - F.col("_last_open.rn") + 1)
+               .withColumn("_tail", F.when(F.col("_last_open_rn").isNotNull(),
+                                           F.col("_n") - F.col("_last_open_rn") + 1)
                            .otherwise(F.col("_n"))))
     summary = (summary
                .withColumn("_open_id", F.last("_opens_here", ignorenulls=True).over(ws_upto))
@@ -102,14 +107,14 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
     summary = (summary
                .withColumn("_carry_id", F.lag("_open_id").over(ws))
                .withColumn("_carry_count", F.lag("_open_count").over(ws)))
-    continues = F.col("_next_first.us") - F.col("_last_us") <= gap_us
+    continues = F.col("_next_first_us") - F.col("_last_us") <= gap_us
     links = [visitor, "_b",
-             F.when(F.col("_first_starts"), F.col("_first.id"))
+             F.when(F.col("_first_starts"), F.col("_first_id"))
               .otherwise(F.col("_carry_id")).alias("_in_id"),
              F.when(F.col("_first_starts"), F.lit(0))
               .otherwise(F.col("_carry_count")).alias("_in_offset"),
-             F.when(continues, F.col("_next_first.us")).alias("_x_next_us")]
-    links += [F.when(continues, F.col(f"_next_first.{c}")).alias(f"_x_next_{c}") for c in carry]
+             F.when(continues, F.col("_next_first_us")).alias("_x_next_us")]
+    links += [F.when(continues, F.col(f"_next_first_{c}")).alias(f"_x_next_{c}") for c in carry]
     links_df = summary.select(*links)
 
     # Pass 4: join the bucket links back; hits are already partitioned on the key.
@@ -120,8 +125,8 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
                .otherwise(F.col("_x_next_us"))
     out = j.withColumns({
         "session": F.concat(F.col(visitor), F.lit("#"),
-                            F.coalesce(F.col("_open.id"), F.col("_in_id")).cast("string")),
-        "step": F.when(F.col("_open").isNotNull(), F.col("_rn") - F.col("_open.rn") + 1)
+                            F.coalesce(F.col("_open_id"), F.col("_in_id")).cast("string")),
+        "step": F.when(F.col("_open_rn").isNotNull(), F.col("_rn") - F.col("_open_rn") + 1)
                  .otherwise(F.col("_in_offset") + F.col("_rn")).cast("int"),
         "stay_seconds": F.floor((next_us - F.col("_us")) / F.lit(MICROS_PER_SECOND)).cast("bigint"),
     })

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitcount.functions.logline import log_fields, log_time
+from hitcount.functions.logline import log_time, with_log_fields
 from hitcount.functions.times import MICROS_PER_SECOND, utc_date, utc_hour_start
 from hitcount.operators.ingest import copy_groups, hits_from_log, is_copy
 from hitcount.session import scratch_path
@@ -75,9 +75,8 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every well-formed row counts, copies included, each with its own ingest_ts.
     """
-    log = tables.access_log(spark, data_dir)
-    f = log_fields(F.col("line"))
-    rows = log.select("server", "ingest_ts", log_time(f["time"], f["offset"]).alias("ts")) \
+    log = with_log_fields(tables.access_log(spark, data_dir).select("server", "ingest_ts", "line"))
+    rows = log.select("server", "ingest_ts", log_time(F.col("_f.time"), F.col("_f.offset")).alias("ts")) \
               .where(F.col("ts").isNotNull())
     delay_us = F.unix_micros("ingest_ts") - F.unix_micros("ts")
     rows = rows.select("server", utc_date("ts").alias("day"), delay_us.alias("delay_us"))
@@ -91,9 +90,8 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and ingest hour: lines received, malformed lines, shipped-twice copies."""
     log = tables.access_log(spark, data_dir)
-    flagged = is_copy(log)
-    f = log_fields(F.col("line"))
-    good = f.isNotNull() & log_time(f["time"], f["offset"]).isNotNull()
+    flagged = with_log_fields(is_copy(log))
+    good = F.col("_f").isNotNull() & log_time(F.col("_f.time"), F.col("_f.offset")).isNotNull()
     rows = flagged.select("server", utc_hour_start("ingest_ts").alias("hour"),
                           (~good).alias("bad"), "is_copy")
     return rows.groupBy("server", "hour").agg(
