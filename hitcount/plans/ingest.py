@@ -65,6 +65,21 @@ def stored_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read_hits(spark, out)
 
 
+def incrementally_loaded_hits(spark: SparkSession, data_dir: str, batch_hours: float = 96.0) -> DataFrame:
+    """Load the access log batch by batch with a stop and restart, then read the hits table.
+
+    The first run stops after three batches; the second resumes after the
+    last committed batch and loads the rest.  The result equals the hits of
+    a single parse of the whole log.
+    """
+    from hitcount.jobs import incremental_load as job
+    out = scratch_path(spark, "incremental")
+    src = tables.table_path(data_dir, "access_log")
+    job.run(spark, src, out, batch_hours=batch_hours, max_batches=3)
+    job.run(spark, src, out, batch_hours=batch_hours)
+    return job.read_loaded_hits(spark, out)
+
+
 def shipped_twice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per group of access-log lines shipped more than once."""
     return copy_groups(tables.access_log(spark, data_dir))

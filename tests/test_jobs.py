@@ -41,3 +41,21 @@ def test_word_count_job_on_table(spark, odd_dir, tmp_path):
     out = str(tmp_path / "totals")
     word_count.run(spark, os.path.join(odd_dir, "text_lines.parquet"), out)
     assert rows_of(spark.read.parquet(out)) == sql_rows(duck(odd_dir), text.WORD_COUNT_TEXT_FILES_SQL)
+
+
+def test_incremental_load_survives_stops(spark, odd_dir, tmp_path):
+    from hitcount.jobs import incremental_load as job
+    src = os.path.join(odd_dir, "access_log.parquet")
+    out = str(tmp_path / "wh")
+    assert job.run(spark, src, out, batch_hours=48, max_batches=2) == 2
+    # A batch written but never committed, as after a crash, is written again on restart.
+    last, pos = job.committed(spark, out)
+    import datetime as dt
+    lines = spark.read.parquet(src)
+    job.process_batch(spark, lines, out, last + 1, pos, pos + dt.timedelta(hours=48))
+    job.run(spark, src, out, batch_hours=48)
+    assert job.run(spark, src, out, batch_hours=48) == 0
+    got = rows_of(job.read_loaded_hits(spark, out))
+    assert got == sql_rows(duck(odd_dir), ingest.PARSED_HITS_SQL)
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() == bad.select("server", "file_name", "line").distinct().count()
