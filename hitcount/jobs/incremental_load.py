@@ -62,10 +62,20 @@ def _write_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -
 def process_batch(spark: SparkSession, lines: DataFrame, output: str, batch: int,
                   lower: dt.datetime | None, upper: dt.datetime) -> None:
     """Write the outputs of one batch (lines with lower <= ingest_ts < upper); does not commit."""
-    p = _paths(output)
     rows = lines.where(F.col("ingest_ts") < F.lit(upper))
     if lower is not None:
         rows = rows.where(F.col("ingest_ts") >= F.lit(lower))
+    load_lines(spark, rows, output, batch)
+
+
+def load_lines(spark: SparkSession, rows: DataFrame, output: str, batch: int) -> None:
+    """Parse one batch of lines into the output tables, skipping lines counted in earlier batches.
+
+    Idempotent for a given ``batch``: every table is written with dynamic
+    partition overwrite on partitions that include the batch number, and
+    only earlier batches' ledger entries are consulted.
+    """
+    p = _paths(output)
     firsts = first_copies(rows)
     if path_exists(spark, p["ledger"]):
         seen = spark.read.parquet(p["ledger"]).where(F.col("batch") < batch).select(*COPY_KEY)
