@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from hitcount.operators.ingest import hits_from_log
 from hitcount.operators.page_views import build_page_views
 from hitcount.schemas import ACCESS_LOG
-from hitcount.session import build_session
+from hitcount.session import build_session, checkpoint_root
 from hitcount.sources.storage import write_page_views
 from hitcount.sources.tables import read_checked
 
@@ -27,7 +27,10 @@ from hitcount.sources.tables import read_checked
 def run(spark: SparkSession, input_path: str, output: str, overwrite: bool = False,
         gap_seconds: int = 1800, bucket_seconds: int = 3600) -> str:
     lines = read_checked(spark, input_path, ACCESS_LOG)
-    pv = build_page_views(hits_from_log(lines), gap_seconds=gap_seconds, bucket_seconds=bucket_seconds)
+    checkpoint_root(spark)
+    # Sessionizing reads the hits twice; materialize them once.
+    hits = hits_from_log(lines).checkpoint(eager=True)
+    pv = build_page_views(hits, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds)
     return write_page_views(pv, output, mode="overwrite" if overwrite else "error")
 
 

@@ -70,7 +70,7 @@ def page_views_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field page-view table from the access log."""
-    return build_page_views(inputs.hits(spark, data_dir))
+    return build_page_views(inputs.materialized_hits(spark, data_dir))
 
 
 def stored_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from hitcount.operators.ingest import hits_from_log
 from hitcount.operators.page_views import (page_hits, page_views_from_visits,
                                            sessionized_page_hits)
 from hitcount.plans.ingest import PARSED_HITS_SQL
+from hitcount.session import checkpoint_root
 from hitcount.sources import tables
 
 # DuckDB SQL stating the shared inputs, used to check the reports.  Page hits
@@ -68,14 +69,27 @@ def hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_from_log(tables.access_log(spark, data_dir))
 
 
+def materialized_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed hits written once to the checkpoint folder and read back.
+
+    Sessionizing reads its input on both sides of a join; materializing the
+    hits first keeps the parse and the copy-removal shuffle to one run and
+    cuts the lineage, so a lost executor recomputes from the stored hits.
+    """
+    checkpoint_root(spark)
+    return hits(spark, data_dir).checkpoint(eager=True)
+
+
 def page_hit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits of pages (not static files)."""
     return page_hits(hits(spark, data_dir))
 
 
-def visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
+           hit_rows: DataFrame | None = None) -> DataFrame:
     """Page hits labelled with session, step and stay_seconds (plus ``next_<c>``)."""
-    return sessionized_page_hits(hits(spark, data_dir), carry=carry)
+    source = materialized_hits(spark, data_dir) if hit_rows is None else hit_rows
+    return sessionized_page_hits(source, carry=carry)
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from hitcount.plans.inputs import ALL_VISITS_SQL, PAGE_VIEWS_SQL, PAGE_VISITS_SQ
 
 
 def _all_hit_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessionize(inputs.hits(spark, data_dir))
+    return sessionize(inputs.materialized_hits(spark, data_dir))
 
 
 def hit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
