@@ -72,3 +72,39 @@ def test_word_totals_resume_from_checkpoint(spark, tmp_path):
     run()
     got = {r.word: r.total for r in words.read_word_totals(spark, out).collect()}
     assert got == {"red": 3, "fish": 2, "blue": 1}
+
+
+def test_page_views_emitted_once_closed(spark, tmp_path):
+    from hitcount.operators.ingest import hits_from_log
+    from hitcount.operators.page_views import build_page_views
+    from hitcount.streaming import page_views
+    from tests.conftest import rows_of
+
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    schema = "line_id long, server string, file_name string, ingest_ts timestamp, line string"
+
+    def line(addr, day, hms, path):
+        # Made-up access-log line.
+        return (f'{addr} - - [{day:02d}/Mar/2024:{hms} +0000] "GET {path} HTTP/1.1" 200 10 '
+                f'"-" "Mozilla/5.0"')
+
+    first = [(1, "web-01", "f1", dt.datetime(2024, 3, 1, 10, 5), line("10.0.0.1", 1, "10:00:00", "/a")),
+             (2, "web-01", "f1", dt.datetime(2024, 3, 1, 10, 6), line("10.0.0.1", 1, "10:10:00", "/b")),
+             (3, "web-01", "f1", dt.datetime(2024, 3, 1, 10, 7), line("10.0.0.2", 1, "10:00:00", "/c"))]
+    second = [(4, "web-01", "f2", dt.datetime(2024, 3, 5, 12, 0), line("10.0.0.1", 5, "11:00:00", "/d")),
+              (5, "web-01", "f1", dt.datetime(2024, 3, 5, 12, 1), line("10.0.0.1", 1, "10:10:00", "/b"))]
+    for name, rows, mtime in (("a", first, 1_000_000), ("b", second, 2_000_000)):
+        p = os.path.join(src, name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet("file:" + p)
+        for f in os.listdir(p):
+            os.utime(os.path.join(p, f), (mtime, mtime))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"file:{src}/*")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    page_views.start_page_views(stream, out, ck).awaitTermination()
+    before = {(r.session, r.step) for r in page_views.read_page_views(spark, out).collect()}
+    # The March 1 visits closed once the March 5 hit moved the watermark; the March 5 one is open.
+    assert before == {("10.0.0.1#1", 1), ("10.0.0.1#1", 2), ("10.0.0.2#3", 1)}
+    page_views.flush(spark, out)
+    all_lines = spark.createDataFrame(first + second, schema)
+    assert rows_of(page_views.read_page_views(spark, out)) == rows_of(build_page_views(hits_from_log(all_lines)))
