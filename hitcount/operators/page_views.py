@@ -145,3 +145,23 @@ def validate_page_views(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = checked.where(F.col("reasons") == "").select(*PAGE_VIEW_FIELDS)
     bad = checked.where(F.col("reasons") != "")
     return good, bad
+
+
+def visit_table(visits: DataFrame) -> DataFrame:
+    """One row per visit from sessionized page hits.
+
+    session, remote_addr, in_time/out_time (timestr of the first and last
+    step), in_page/out_page (their requests), referal of step 1 and
+    page_visits.  The first row of a visit is its step 1 and the last is the
+    row without a next hit, so the table is a join of those two row sets on
+    session: no visit is grouped whole, however long it is.
+    """
+    first = visits.where(F.col("step") == 1).select(
+        "session", "remote_addr", utc_text("ts").alias("in_time"),
+        F.col("target").alias("in_page"), "referal")
+    last = visits.where(F.col("stay_seconds").isNull()).select(
+        "session", utc_text("ts").alias("out_time"), F.col("target").alias("out_page"),
+        F.col("step").alias("page_visits"))
+    return first.join(last, "session").select(
+        "session", "remote_addr", "in_time", "out_time", "in_page", "out_page", "referal",
+        F.col("page_visits").cast("int").alias("page_visits"))

@@ -66,11 +66,12 @@ def visitor_features(hits: DataFrame) -> DataFrame:
     and variation of gaps between hits, activity hours, night share).  All
     are partial aggregates, so a very busy address costs no more than others.
     """
-    w = Window.partitionBy("remote_addr", "_day").orderBy("_us", "hit_id")
+    # Gaps are measured within one address-hour, so the window partitions stay
+    # small even for an address that owns a large share of all hits.
+    w = Window.partitionBy("remote_addr", "_hour").orderBy("_us", "hit_id")
     h = hits.select(
         "remote_addr", "hit_id",
         F.unix_micros("ts").alias("_us"),
-        F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).alias("_day"),
         F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("_hour"),
         is_static_path("target").cast("int").alias("_static"),
         is_bot_agent("useragent").cast("int").alias("_bot"),
@@ -83,7 +84,6 @@ def visitor_features(hits: DataFrame) -> DataFrame:
         F.col("bytes_send").isNull().cast("int").alias("_nobytes"),
         (F.pmod(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.lit(24)) < 6).cast("int").alias("_night"),
         F.size(F.split(url_path("target"), "/")).alias("_depth"))
-    # Gaps between consecutive hits within one address-day keep window partitions bounded.
     h = h.withColumn("_gap", (F.col("_us") - F.lag("_us").over(w)) / F.lit(1e6))
     agg = h.groupBy("remote_addr").agg(
         F.count(F.lit(1)).alias("hits"),

@@ -49,6 +49,26 @@ def _page_visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()
     return v.withColumn("path", url_path("target"))
 
 
+def stored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the visits job into a new folder and read the table back."""
+    from hitcount.jobs import build_visits as job
+    from hitcount.session import scratch_path
+    from hitcount.sources import tables
+    path = scratch_path(spark, "visits")
+    job.run(spark, tables.table_path(data_dir, "access_log"), path)
+    return spark.read.parquet(path)
+
+
+BUILD_VISITS_SQL = f"""
+SELECT session, any_value(remote_addr) AS remote_addr,
+       strftime(arg_min(ts, step), '%Y-%m-%d %H:%M:%S') AS in_time,
+       strftime(arg_max(ts, step), '%Y-%m-%d %H:%M:%S') AS out_time,
+       arg_min(target, step) AS in_page, arg_max(target, step) AS out_page,
+       arg_min_null(referal, step) AS referal, CAST(count(*) AS INTEGER) AS page_visits
+FROM ({PAGE_VISITS_SQL}) GROUP BY session
+"""
+
+
 def visitor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visitor: visits, page views, first and last page-view time, pages per visit."""
     v = _page_visits(spark, data_dir)

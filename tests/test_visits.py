@@ -17,6 +17,7 @@ CASES = [
     (visits.time_on_page_by_path, visits.AVG_TIME_ON_PAGE_SQL),
     (visits.transitions, visits.PAGE_TRANSITIONS_SQL),
     (visits.funnel, visits.FUNNEL_CONVERSION_SQL),
+    (visits.stored_visits, visits.BUILD_VISITS_SQL),
 ]
 
 
