@@ -42,7 +42,9 @@ def write_atomically(df: DataFrame, path: str, mode: str = "error",
     """Write Parquet to ``path`` through a staging folder and rename it into place.
 
     ``mode`` is 'error' (refuse an existing folder) or 'overwrite' (replace
-    it only after the new table is complete).  Returns ``path``.
+    it only after the new table is complete).  The replaced table is never
+    deleted: it is moved aside to ``<path>.__replaced-<id>`` for rollback, and
+    removing it is left to the owner of the data.  Returns ``path``.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
@@ -72,7 +74,6 @@ def write_atomically(df: DataFrame, path: str, mode: str = "error",
         if not fs.rename(jstaging, target):
             fs.rename(retired, target)
             raise OSError(f"cannot move new table into {path}")
-        fs.delete(retired, True)
     else:
         parent = target.getParent()
         if parent is not None and not fs.exists(parent):
