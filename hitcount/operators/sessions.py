@@ -135,32 +135,3 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
                              .otherwise(F.col(f"_x_next_{c}")))
     keep = [c for c in hits.columns] + ["session", "step", "stay_seconds"] + [f"next_{c}" for c in carry]
     return out.select(*keep)
-
-
-def sessionize_simple(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
-                      hit_id: str = "hit_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
-                      carry: tuple[str, ...] = ()) -> DataFrame:
-    """The same labels from one window per visitor.
-
-    Exact and simple, but every hit of a visitor goes to one task; kept as the
-    plain statement of the rules that ``sessionize`` must agree with.
-    """
-    gap_us = int(gap_seconds) * MICROS_PER_SECOND
-    us = epoch_micros(ts, hits.schema[ts].dataType)
-    h = hits.where(F.col(visitor).isNotNull() & F.col(ts).isNotNull()).withColumn("_us", us)
-    w = Window.partitionBy(visitor).orderBy("_us", hit_id)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_us").over(w)
-    h = h.withColumn("_new", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), F.col(hit_id)))
-    h = h.withColumn("_sid", F.last("_new", ignorenulls=True).over(upto))
-    ws = Window.partitionBy(visitor, "_sid").orderBy("_us", hit_id)
-    nxt = F.lead("_us").over(ws)
-    out = h.withColumns({
-        "session": F.concat(F.col(visitor), F.lit("#"), F.col("_sid").cast("string")),
-        "step": F.row_number().over(ws).cast("int"),
-        "stay_seconds": F.floor((nxt - F.col("_us")) / F.lit(MICROS_PER_SECOND)).cast("bigint"),
-    })
-    for c in carry:
-        out = out.withColumn(f"next_{c}", F.lead(c).over(ws))
-    keep = [c for c in hits.columns] + ["session", "step", "stay_seconds"] + [f"next_{c}" for c in carry]
-    return out.select(*keep)

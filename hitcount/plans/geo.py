@@ -92,8 +92,12 @@ FROM ({PAGE_HITS_SQL}) p LEFT JOIN site_pages s ON s.path = split_part(p.target,
 
 
 def unvisited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue pages that received no page view: page_id, path, section, published_ts."""
-    visited = inputs.page_hit_rows(spark, data_dir).select(url_path("target").alias("path"))
+    """Catalogue pages that received no page view: page_id, path, section, published_ts.
+
+    Visited paths are reduced to distinct values first (partial aggregation),
+    so a path holding most page hits costs one row per task in the shuffle.
+    """
+    visited = inputs.page_hit_rows(spark, data_dir).select(url_path("target").alias("path")).distinct()
     pages = tables.read_table(spark, data_dir, "site_pages")
     return pages.join(visited, "path", "left_anti").select("page_id", "path", "section", "published_ts")
 
