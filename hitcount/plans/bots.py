@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -156,16 +158,21 @@ def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned bot score for every client address in the access log.
 
     Trains on reviewed addresses (current verdicts) outside the held-out
-    fifth, reports the held-out AUC through the returned frame's
-    ``heldout_auc`` attribute and the log, saves the fitted pipeline under
-    the checkpoint folder for scoring later months, and scores all addresses.
+    fifth, reports the held-out AUC (the log, ``<model_path>/metrics`` and
+    the returned frame's ``heldout_auc`` attribute), saves the fitted
+    pipeline to ``<model_path>/model`` under the checkpoint folder for
+    scoring later months (``PipelineModel.load``), and scores all addresses.
     """
     feats = visitor_features(inputs.hits(spark, data_dir))
     path = scratch_path(spark, "visitor-features")
     feats.write.parquet(path)
     feats = spark.read.parquet(path)
     model, auc, _ = train_bot_model(feats, visitor_verdicts(spark, data_dir))
-    model.write().save(scratch_path(spark, "bot-model"))
+    model_path = scratch_path(spark, "bot-model")
+    model.write().save(f"{model_path}/model")
+    spark.createDataFrame([(float(auc),)], "heldout_auc double").write.parquet(f"{model_path}/metrics")
+    logging.getLogger(__name__).info("bot model saved to %s; held-out AUC %.4f", model_path, auc)
     out = score_visitors(model, feats)
     out.heldout_auc = auc
+    out.model_path = model_path
     return out

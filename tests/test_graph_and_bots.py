@@ -1,8 +1,9 @@
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hitcount.operators.pagerank import page_rank
-from hitcount.plans import bots, navigation, visits
+from hitcount.plans import bots, inputs, navigation, visits
 from tests.conftest import duck, rows_of, sql_rows
 
 
@@ -69,3 +70,7 @@ def test_bot_scores(spark, data_root):
     assert rows["10.200.0.1"].is_bot
     assert all(0.0 <= r.bot_score <= 1.0 for r in rows.values())
     assert out.heldout_auc >= 0.75
+    model = PipelineModel.load(f"{out.model_path}/model")
+    again = bots.score_visitors(model, bots.visitor_features(inputs.hits(spark, d)))
+    assert again.count() == len(rows)
+    assert spark.read.parquet(f"{out.model_path}/metrics").first().heldout_auc == out.heldout_auc

@@ -51,3 +51,12 @@ def test_record_operators(spark):
     assert good.count() == 2
     assert sorted(r.reasons for r in bad.collect()) == ["null:referal,null:useragent,step",
                                                         "step,timestr"]
+
+
+def test_merge_is_idempotent(spark, odd_dir):
+    from hitcount.plans import core
+    from hitcount.sources import tables
+    new = core.page_views(spark, odd_dir)
+    once = history.merge_page_views(tables.page_view_history(spark, odd_dir), new)
+    twice = history.merge_page_views(once, new)
+    assert rows_of(once) == rows_of(twice)
