@@ -59,3 +59,14 @@ def test_incremental_load_survives_stops(spark, odd_dir, tmp_path):
     assert got == sql_rows(duck(odd_dir), ingest.PARSED_HITS_SQL)
     bad = spark.read.parquet(f"{out}/quarantine")
     assert bad.count() == bad.select("server", "file_name", "line").distinct().count()
+
+
+def test_report_runner(spark, odd_dir, tmp_path):
+    from hitcount.jobs import report
+    from hitcount.plans import traffic
+    out = str(tmp_path / "top")
+    report.main(["top-pages", "--data", odd_dir, "--output", out])
+    assert rows_of(spark.read.parquet(out)) == sql_rows(duck(odd_dir), traffic.TOP_PAGES_SQL)
+    import pytest
+    with pytest.raises(KeyError):
+        report.run(spark, "nope", odd_dir, str(tmp_path / "x"))
