@@ -135,3 +135,17 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
                              .otherwise(F.col(f"_x_next_{c}")))
     keep = [c for c in hits.columns] + ["session", "step", "stay_seconds"] + [f"next_{c}" for c in carry]
     return out.select(*keep)
+
+
+def number_steps(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
+                 hit_id: str = "hit_id", gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Hits with their visit (``session``) and INT position in it (``step``, from 1)."""
+    v = sessionize(hits, visitor, ts, hit_id, gap_seconds)
+    return v.drop("stay_seconds")
+
+
+def time_on_page(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
+                 hit_id: str = "hit_id", gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Hits with their visit and whole seconds to the visit's next hit (null on the last)."""
+    v = sessionize(hits, visitor, ts, hit_id, gap_seconds)
+    return v.drop("step")

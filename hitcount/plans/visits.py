@@ -248,3 +248,41 @@ SELECT CAST(stage AS INTEGER) AS stage, path, CAST(visits AS BIGINT) AS visits,
        CASE WHEN (SELECT count(*) FROM s1) > 0 THEN visits / (SELECT count(*) FROM s1) END AS rate
 FROM c
 """
+
+
+def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, their page views and visitors per source of the visit's first page view.
+
+    source = lower-cased host of the first page view's referrer; 'direct' when
+    it is '-'; '(internal)' for the site's own host; '(other)' for a referrer
+    without a host.  A visit's page views are its depth (the step of its row
+    without a next hit), joined on session to its first row.
+    """
+    from hitcount.functions.paths import SITE_HOST, referrer_host
+    v = _page_visits(spark, data_dir)
+    host = referrer_host("referal")
+    source = (F.when(F.col("referal") == "-", F.lit("direct"))
+              .when(host == SITE_HOST, F.lit("(internal)"))
+              .when(host.isNotNull(), host)
+              .otherwise(F.lit("(other)")))
+    first = v.where(F.col("step") == 1).select("session", "remote_addr", source.alias("source"))
+    last = v.where(F.col("stay_seconds").isNull()).select("session", F.col("step").alias("depth"))
+    j = first.join(last, "session")
+    return j.groupBy("source").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("depth").cast("bigint").alias("page_views"),
+        F.count_distinct("remote_addr").alias("visitors"))
+
+
+VISIT_REFERRER_ATTRIBUTION_SQL = f"""
+WITH v AS ({PAGE_VISITS_SQL}),
+f AS (SELECT session, remote_addr, referal,
+             CASE WHEN strpos(referal, '://') > 0
+                  THEN lower(regexp_extract(substr(referal, strpos(referal, '://') + 3), '^([^/?#:]*)', 1)) END AS h
+      FROM v WHERE step = 1),
+d AS (SELECT session, max(step) AS depth FROM v GROUP BY session)
+SELECT CASE WHEN referal = '-' THEN 'direct' WHEN h = 'www.shop.example' THEN '(internal)'
+            WHEN h IS NOT NULL AND h <> '' THEN h ELSE '(other)' END AS source,
+       count(*) AS visits, CAST(sum(depth) AS BIGINT) AS page_views, count(DISTINCT remote_addr) AS visitors
+FROM f JOIN d USING (session) GROUP BY 1
+"""

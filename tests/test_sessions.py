@@ -100,3 +100,13 @@ def test_steps_are_one_to_n(spark, small_dir):
                                    F.max("step").alias("hi"), F.countDistinct("step").alias("d"))
     assert per.where("lo != 1 or hi != n or d != n").count() == 0
     assert v.where("stay_seconds < 0 or stay_seconds > 1800").count() == 0
+
+
+def test_step_and_stay_wrappers(spark):
+    from hitcount.operators.sessions import number_steps, time_on_page
+    hits = _hits(spark)
+    full = sessionize(hits)
+    assert rows_of(number_steps(hits).select("hit_id", "session", "step")) == \
+        rows_of(full.select("hit_id", "session", "step"))
+    assert rows_of(time_on_page(hits).select("hit_id", "stay_seconds")) == \
+        rows_of(full.select("hit_id", "stay_seconds"))

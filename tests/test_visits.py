@@ -18,6 +18,7 @@ CASES = [
     (visits.transitions, visits.PAGE_TRANSITIONS_SQL),
     (visits.funnel, visits.FUNNEL_CONVERSION_SQL),
     (visits.stored_visits, visits.BUILD_VISITS_SQL),
+    (visits.referrer_attribution, visits.VISIT_REFERRER_ATTRIBUTION_SQL),
 ]
 
 
