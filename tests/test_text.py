@@ -51,7 +51,7 @@ def test_heavy_hitters_bound(spark):
     assert all(est <= 1 for k, (est, _) in hh.items() if k.startswith("t"))
 
 
-def test_heavy_pages_contract(spark, small_dir):
+def test_heavy_pages_bounds(spark, small_dir):
     from hitcount.functions.paths import url_path
     from hitcount.plans import inputs
     p = inputs.page_hit_rows(spark, small_dir).select(url_path("target").alias("path"))
