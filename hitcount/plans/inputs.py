@@ -69,15 +69,24 @@ def hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_from_log(tables.access_log(spark, data_dir))
 
 
-def materialized_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed hits written once to the checkpoint folder and read back.
+# The columns sessionizing needs, and those most visit reports add to them.
+VISIT_COLUMNS = ("hit_id", "remote_addr", "ts", "target")
+
+
+def materialized_hits(spark: SparkSession, data_dir: str,
+                      columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Parsed hits (only ``columns`` if given) written once to the checkpoint folder.
 
     Sessionizing reads its input on both sides of a join; materializing the
     hits first keeps the parse and the copy-removal shuffle to one run and
     cuts the lineage, so a lost executor recomputes from the stored hits.
+    Keeping only the columns a report uses keeps that write small.
     """
     checkpoint_root(spark)
-    return hits(spark, data_dir).checkpoint(eager=True)
+    h = hits(spark, data_dir)
+    if columns is not None:
+        h = h.select(*columns)
+    return h.checkpoint(eager=True)
 
 
 def page_hit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +95,13 @@ def page_hit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
-           hit_rows: DataFrame | None = None) -> DataFrame:
-    """Page hits labelled with session, step and stay_seconds (plus ``next_<c>``)."""
-    source = materialized_hits(spark, data_dir) if hit_rows is None else hit_rows
+           hit_rows: DataFrame | None = None,
+           columns: tuple[str, ...] | None = VISIT_COLUMNS) -> DataFrame:
+    """Page hits labelled with session, step and stay_seconds (plus ``next_<c>``).
+
+    ``columns`` are the hit columns kept (all when None).
+    """
+    source = materialized_hits(spark, data_dir, columns) if hit_rows is None else hit_rows
     return sessionized_page_hits(source, carry=carry)
 
 

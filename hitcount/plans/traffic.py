@@ -37,7 +37,7 @@ def ranked(df: DataFrame, order: list, k: int) -> DataFrame:
 
 def traffic_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: hits, page views, distinct page visitors, visits started, bytes."""
-    h = inputs.materialized_hits(spark, data_dir)
+    h = inputs.materialized_hits(spark, data_dir, inputs.VISIT_COLUMNS + ("bytes_send",))
     all_hits = h.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("hits"), F.sum(_bytes0()).alias("bytes"))
     v = inputs.visits(spark, data_dir, hit_rows=h)

@@ -20,7 +20,7 @@ from hitcount.plans.inputs import ALL_VISITS_SQL, PAGE_VIEWS_SQL, PAGE_VISITS_SQ
 
 
 def _all_hit_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessionize(inputs.materialized_hits(spark, data_dir))
+    return sessionize(inputs.materialized_hits(spark, data_dir, ("hit_id", "remote_addr", "ts")))
 
 
 def hit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,9 @@ TIME_ON_PAGE_SQL = f"SELECT hit_id, session, stay_seconds FROM ({ALL_VISITS_SQL}
 BUILD_PAGE_VIEWS_SQL = PAGE_VIEWS_SQL
 
 
-def _page_visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    v = inputs.visits(spark, data_dir, carry=carry)
+def _page_visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    v = inputs.visits(spark, data_dir, carry=carry, columns=inputs.VISIT_COLUMNS + extra)
     return v.withColumn("path", url_path("target"))
 
 
@@ -259,7 +260,7 @@ def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     without a next hit), joined on session to its first row.
     """
     from hitcount.functions.paths import SITE_HOST, referrer_host
-    v = _page_visits(spark, data_dir)
+    v = _page_visits(spark, data_dir, extra=("referal",))
     host = referrer_host("referal")
     source = (F.when(F.col("referal") == "-", F.lit("direct"))
               .when(host == SITE_HOST, F.lit("(internal)"))
