@@ -108,3 +108,42 @@ def test_page_views_emitted_once_closed(spark, tmp_path):
     page_views.flush(spark, out)
     all_lines = spark.createDataFrame(first + second, schema)
     assert rows_of(page_views.read_page_views(spark, out)) == rows_of(build_page_views(hits_from_log(all_lines)))
+
+
+def test_window_counts_and_stream_parse(spark, tmp_path):
+    from hitcount.streaming import logs
+
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    schema = "line_id long, server string, file_name string, ingest_ts timestamp, line string"
+
+    def line(addr, hms, path):
+        # Made-up access-log line.
+        return f'{addr} - - [01/Mar/2024:{hms} +0000] "GET {path} HTTP/1.1" 200 10 "-" "Mozilla/5.0"'
+
+    first = [(1, "w", "f", dt.datetime(2024, 3, 1, 10, 1), line("10.0.0.1", "10:00:10", "/a")),
+             (2, "w", "f", dt.datetime(2024, 3, 1, 10, 1), line("10.0.0.2", "10:00:50", "/b")),
+             (3, "w", "f", dt.datetime(2024, 3, 1, 10, 2), line("10.0.0.1", "10:01:00", "/s.css")),
+             (4, "w", "f", dt.datetime(2024, 3, 1, 10, 3), "garbage")]
+    # Shipped again later, plus a hit arriving two days late.
+    second = [(5, "w", "f", dt.datetime(2024, 3, 1, 12, 0), line("10.0.0.1", "10:00:10", "/a")),
+              (6, "w", "f", dt.datetime(2024, 3, 3, 9, 0), line("10.0.0.3", "10:00:30", "/c"))]
+    for name, rows, mtime in (("a", first, 1_000_000), ("b", second, 2_000_000)):
+        p = os.path.join(src, name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet("file:" + p)
+        for f in os.listdir(p):
+            os.utime(os.path.join(p, f), (mtime, mtime))
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"file:{src}/*")
+
+    out, ck = str(tmp_path / "pv"), str(tmp_path / "pvck")
+    logs.start_windowed_visitor_counts(logs.parsed_page_hit_stream(stream()), out, ck, "1 minute") \
+        .awaitTermination()
+    got = sorted((r.window_start.strftime("%H:%M"), r.hits, r.visitors)
+                 for r in logs.read_window_counts(spark, out).collect())
+    assert got == [("10:00", 3, 3)]
+
+    out2, ck2 = str(tmp_path / "hits"), str(tmp_path / "hitsck")
+    logs.start_log_parse(stream(), out2, ck2).awaitTermination()
+    assert sorted(r.hit_id for r in logs.read_stream_hits(spark, out2).collect()) == [1, 2, 3, 6]
