@@ -28,9 +28,13 @@ def test_page_views_plan(spark, small_dir):
     hits = inputs.materialized_hits(spark, small_dir)
     plan = _plan(build_page_views(hits))
     assert "Python" not in plan
-    # One shuffle of hits per side of the bucket join plus one of the small summary.
-    assert plan.count("Exchange hashpartitioning(remote_addr") <= 3
+    # The hits are shuffled on (visitor, bucket) once per side of the bucket
+    # join; the other exchanges carry per-bucket counts and summaries.
+    import re
+    full = re.findall(r"Exchange hashpartitioning\(remote_addr#\d+, _b#\d+L", plan)
+    assert len(full) == 2
     assert "SortAggregate" not in plan
+    assert "BroadcastExchange" in plan or "HashedRelationBroadcastMode" in plan
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):

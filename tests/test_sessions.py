@@ -94,6 +94,15 @@ def test_bucketed_matches_one_window_on_log(spark, data_root, folder, bucket):
     assert rows_of(a) == rows_of(b)
 
 
+@pytest.mark.parametrize("max_rows", [1, 2, 5, 40])
+def test_busy_visitors_get_finer_buckets(spark, small_dir, max_rows):
+    hits = inputs.hits(spark, small_dir)
+    cols = ["hit_id", "session", "step", "stay_seconds", "next_target"]
+    a = sessionize(hits, carry=("target",), max_bucket_rows=max_rows).select(*cols)
+    b = sessionize_simple(hits, carry=("target",)).select(*cols)
+    assert rows_of(a) == rows_of(b)
+
+
 def test_steps_are_one_to_n(spark, small_dir):
     v = sessionize(inputs.hits(spark, small_dir), bucket_seconds=600)
     per = v.groupBy("session").agg(F.count("*").alias("n"), F.min("step").alias("lo"),
