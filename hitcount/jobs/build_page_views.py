@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from hitcount.operators.ingest import hits_from_log
 from hitcount.operators.page_views import build_page_views
+from hitcount.operators.sessions import bucket_rows_limit
 from hitcount.schemas import ACCESS_LOG
 from hitcount.session import build_session, checkpoint_root
 from hitcount.sources.storage import write_page_views
@@ -30,7 +31,8 @@ def run(spark: SparkSession, input_path: str, output: str, overwrite: bool = Fal
     checkpoint_root(spark)
     # Sessionizing reads the hits twice; materialize them once.
     hits = hits_from_log(lines).checkpoint(eager=True)
-    pv = build_page_views(hits, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds)
+    pv = build_page_views(hits, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,
+                          max_bucket_rows=bucket_rows_limit(hits))
     return write_page_views(pv, output, mode="overwrite" if overwrite else "error")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from hitcount.operators.ingest import hits_from_log
 from hitcount.operators.page_views import sessionized_page_hits, visit_table
+from hitcount.operators.sessions import bucket_rows_limit
 from hitcount.schemas import ACCESS_LOG
 from hitcount.session import build_session, checkpoint_root
 from hitcount.sources.storage import write_atomically
@@ -28,7 +29,8 @@ def run(spark: SparkSession, input_path: str, output: str, overwrite: bool = Fal
     lines = read_checked(spark, input_path, ACCESS_LOG)
     checkpoint_root(spark)
     hits = hits_from_log(lines).checkpoint(eager=True)
-    table = visit_table(sessionized_page_hits(hits, gap_seconds=gap_seconds))
+    table = visit_table(sessionized_page_hits(hits, gap_seconds=gap_seconds,
+                                              max_bucket_rows=bucket_rows_limit(hits)))
     return write_atomically(table, output, "overwrite" if overwrite else "error")
 
 

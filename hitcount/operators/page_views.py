@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hitcount.functions.paths import is_page
 from hitcount.functions.times import utc_text
 from hitcount.operators.sessions import (DEFAULT_BUCKET_SECONDS, DEFAULT_GAP_SECONDS,
-                                         sessionize)
+                                         DEFAULT_MAX_BUCKET_ROWS, sessionize)
 from hitcount.schemas import PAGE_VIEW, PAGE_VIEW_FIELDS
 
 _TYPES = {f.name: f.dataType for f in PAGE_VIEW.fields}
@@ -63,10 +63,11 @@ def page_hits(hits: DataFrame) -> DataFrame:
 
 def sessionized_page_hits(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                          carry: tuple[str, ...] = ()) -> DataFrame:
+                          carry: tuple[str, ...] = (),
+                          max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Page hits with session, step, stay_seconds (and ``next_<c>`` for ``carry``)."""
-    return sessionize(page_hits(hits), gap_seconds=gap_seconds,
-                      bucket_seconds=bucket_seconds, carry=carry)
+    return sessionize(page_hits(hits), gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,
+                      carry=carry, max_bucket_rows=max_bucket_rows)
 
 
 def page_views_from_visits(visits: DataFrame, last_stay: str = "-") -> DataFrame:
@@ -87,10 +88,12 @@ def page_views_from_visits(visits: DataFrame, last_stay: str = "-") -> DataFrame
 
 
 def build_page_views(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, last_stay: str = "-") -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, last_stay: str = "-",
+                     max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Page hits to page views: visits cut at idle gaps, steps and time on page."""
     return page_views_from_visits(
-        sessionized_page_hits(hits, gap_seconds, bucket_seconds), last_stay)
+        sessionized_page_hits(hits, gap_seconds, bucket_seconds, max_bucket_rows=max_bucket_rows),
+        last_stay)
 
 
 def select_page_views(df: DataFrame, *fields: str) -> DataFrame:

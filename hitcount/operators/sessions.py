@@ -29,6 +29,16 @@ DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_MAX_BUCKET_ROWS = 2_000_000
 
 
+def bucket_rows_limit(hits: DataFrame, max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> int | None:
+    """``max_bucket_rows`` if ``hits`` could hold a bucket over it, else None.
+
+    An input of at most ``max_bucket_rows`` rows cannot have a bigger bucket,
+    so the per-visitor bucket sizing can be skipped.  Runs a count, which is
+    cheap on materialized input; pass the result to ``sessionize``.
+    """
+    return max_bucket_rows if hits.count() > max_bucket_rows else None
+
+
 def _bucket_sizes(h: DataFrame, visitor: str, bucket_us: int, max_rows: int) -> DataFrame:
     """Per visitor whose busiest bucket exceeds ``max_rows``: a finer bucket size.
 
@@ -40,8 +50,8 @@ def _bucket_sizes(h: DataFrame, visitor: str, bucket_us: int, max_rows: int) ->
     """
     per_bucket = h.groupBy(visitor, F.floor(F.col("_us") / F.lit(bucket_us)).alias("_b0")) \
                   .agg(F.count(F.lit(1)).alias("_n"))
-    peak = per_bucket.groupBy(visitor).agg(F.max("_n").alias("_peak")) \
-                     .where(F.col("_peak") > max_rows)
+    peak = per_bucket.where(F.col("_n") > max_rows) \
+                     .groupBy(visitor).agg(F.max("_n").alias("_peak"))
     halvings = F.ceil(F.log2(F.col("_peak") / F.lit(float(max_rows)))).cast("int")
     # Halving an integer below 2^53 by a power of two is exact in a double.
     size = F.greatest(F.lit(1).cast("bigint"),

@@ -13,6 +13,7 @@ from hitcount.functions.paths import url_path
 from hitcount.operators.ingest import hits_from_log
 from hitcount.operators.page_views import (page_hits, page_views_from_visits,
                                            sessionized_page_hits)
+from hitcount.operators.sessions import bucket_rows_limit
 from hitcount.plans.ingest import PARSED_HITS_SQL
 from hitcount.session import checkpoint_root
 from hitcount.sources import tables
@@ -102,7 +103,7 @@ def visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
     ``columns`` are the hit columns kept (all when None).
     """
     source = materialized_hits(spark, data_dir, columns) if hit_rows is None else hit_rows
-    return sessionized_page_hits(source, carry=carry)
+    return sessionized_page_hits(source, carry=carry, max_bucket_rows=bucket_rows_limit(source))
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:

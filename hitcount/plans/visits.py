@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import url_path
 from hitcount.functions.times import MICROS_PER_SECOND, utc_date
-from hitcount.operators.sessions import sessionize
+from hitcount.operators.sessions import bucket_rows_limit, sessionize
 from hitcount.plans import inputs
 from hitcount.plans.inputs import ALL_VISITS_SQL, PAGE_VIEWS_SQL, PAGE_VISITS_SQL
 
 
 def _all_hit_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessionize(inputs.materialized_hits(spark, data_dir, ("hit_id", "remote_addr", "ts")))
+    h = inputs.materialized_hits(spark, data_dir, ("hit_id", "remote_addr", "ts"))
+    return sessionize(h, max_bucket_rows=bucket_rows_limit(h))
 
 
 def hit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
