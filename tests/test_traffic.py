@@ -75,3 +75,27 @@ def test_search_terms_count_words(spark, small_dir):
     out = traffic.search_terms(spark, small_dir)
     assert out.where(F.col("term") != F.lower("term")).count() == 0
     assert out.where("searches > total or total < 1").count() == 0
+
+
+def test_search_terms_match_brute_force(spark, data_root):
+    import re
+    from collections import Counter
+
+    from hitcount.plans import inputs
+    d = f"{data_root}/sf0.01"
+    rows = inputs.page_hit_rows(spark, d).select("hit_id", "target").collect()
+    total, searches = Counter(), Counter()
+    for r in rows:
+        if r.target.split("?", 1)[0] != "/search":
+            continue
+        q = _python_q(r.target)
+        if q is None:
+            continue
+        text = _python_decode(q)
+        if text is None:
+            continue
+        terms = [t for t in re.split(r"\s+", text.lower()) if t]
+        total.update(terms)
+        searches.update(set(terms))
+    got = {r.term: (r.total, r.searches) for r in traffic.search_terms(spark, d).collect()}
+    assert got == {t: (total[t], searches[t]) for t in total}
