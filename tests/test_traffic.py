@@ -99,3 +99,12 @@ def test_search_terms_match_brute_force(spark, data_root):
         searches.update(set(terms))
     got = {r.term: (r.total, r.searches) for r in traffic.search_terms(spark, d).collect()}
     assert got == {t: (total[t], searches[t]) for t in total}
+
+
+def test_browser_breakdown_adds_up(spark, odd_dir):
+    from hitcount.plans import inputs
+    out = traffic.browsers_and_systems(spark, odd_dir)
+    pages = inputs.page_hit_rows(spark, odd_dir)
+    assert out.agg(F.sum("page_views")).first()[0] == pages.count()
+    assert out.where("visitors > page_views or visitors < 1").count() == 0
+    assert out.select("browser", "os").distinct().count() == out.count()
