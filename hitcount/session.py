@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,9 +36,10 @@ def build_session(app_name: str = "hitcount", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Read from ``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``;
-    a job that needs durable intermediate storage fails if neither is set,
-    rather than guessing a machine-local folder.
+    Read from ``SparkContext.getCheckpointDir`` or ``spark.checkpoint.dir``.
+    If neither is set, a session whose executors run in the driver's own process
+    gets a new temporary folder; on a cluster this is an error, because no
+    machine-local folder is shared.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -45,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hitcount-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
