@@ -60,20 +60,25 @@ def conversation_places(messages: DataFrame, links: DataFrame) -> DataFrame:
     """Return (``message``, ``parent``, ``conversation``, ``depth``) for every distinct message.
 
     ``conversation`` is the message at the end of the links. Each step doubles the
-    distance that is known, so long threads take few steps.
+    distance that is known, so long threads take few steps, and only messages that
+    have not arrived at their first message take another one.
     """
-    places = (messages.select("message").distinct().join(links, "message", "left")
-              .select("message", "parent", F.coalesce("parent", "message").alias("conversation"),
-                      F.col("parent").isNotNull().cast("int").alias("depth")).checkpoint())
-    while True:
-        further = places.where("depth > 0").select(F.col("message").alias("conversation"),
+    linked = messages.select("message").distinct().join(links, "message", "left").checkpoint()
+    first = linked.where("parent is null").select("message", "parent", F.col("message").alias("conversation"),
+                                                  F.lit(0).alias("depth"))
+    on_the_way = linked.where("parent is not null").select("message", "parent", F.col("parent").alias("conversation"),
+                                                           F.lit(1).alias("depth"))
+    arrived = on_the_way.limit(0)
+    while not on_the_way.isEmpty():
+        further = arrived.union(on_the_way).select(F.col("message").alias("conversation"),
                                                    F.col("conversation").alias("next"), F.col("depth").alias("more"))
-        places = (places.join(further, "conversation", "left")
-                  .select("message", "parent", F.coalesce("next", "conversation").alias("conversation"),
-                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                          F.col("next").isNotNull().alias("moved")).checkpoint())
-        if places.where("moved").isEmpty():
-            return places.drop("moved")
+        stepped = (on_the_way.join(further, "conversation", "left")
+                   .select("message", "parent", F.coalesce("next", "conversation").alias("conversation"),
+                           (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                           F.col("next").isNotNull().alias("moved")).checkpoint())
+        arrived = arrived.union(stepped.where("not moved").drop("moved"))
+        on_the_way = stepped.where("moved").drop("moved")
+    return first.union(arrived)
 
 
 def build_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text",
