@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitcount.llm.samples import draw_rows
+
 #: Most documents that the network is fitted on, and most words of each.
 TRAINING_DOCS = 4000
 UNITS = 8
 UNKNOWN = "und"
 #: Longer words are read in pieces of so many bytes.
 PIECE = 32
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 600_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -196,14 +198,16 @@ def fit_tagger(docs: DataFrame, among: Column, text_col: str = "text", lang_col:
                training_docs: int = TRAINING_DOCS, words_per_doc: int = 100) -> ByteTagger:
     """Fit a network on at most ``training_docs`` rows of ``docs`` where ``among`` holds.
 
-    Rows without text or language are left out. Of each text up to ``words_per_doc``
+    Rows without id, text or language are left out. Of each text up to ``words_per_doc``
     words are drawn. Without any row the network knows no language and answers
     ``und``.
     """
-    rows = (docs.where(among).select(F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .dropna(subset=["text", "lang"]).orderBy("order", F.xxhash64("text")).limit(training_docs)
-            .select("order", "lang", F.slice(F.shuffle(F.split("text", r"\s+"), F.lit(7)), 1, words_per_doc).alias("words"))
-            .orderBy("order", "lang", "words").toPandas())
+    labelled = docs.where(among & F.col(lang_col).isNotNull())
+    drawn = draw_rows(labelled.select(F.col(id_col).alias("id")).dropna(), "id", training_docs)
+    rows = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+            .dropna().join(F.broadcast(drawn.distinct()), "id").dropDuplicates(["id"])
+            .select("id", "lang", F.slice(F.shuffle(F.split("text", r"\s+"), F.lit(7)), 1, words_per_doc).alias("words"))
+            .orderBy("id").toPandas())
     languages = sorted(rows["lang"].unique())
     words, targets = [], []
     for lang, own in zip(rows["lang"], rows["words"]):

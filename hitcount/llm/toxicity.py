@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitcount.llm.samples import draw_rows
+
 #: Most labelled documents that a chain is fitted on.
 TRAINING_DOCS = 6000
 FOLDS = 3
@@ -85,15 +87,19 @@ class SparseShares:
     """Shares of hashed features in documents, row by row."""
 
     def __init__(self, texts: list[str | None]):
-        rows, columns, values = [], [], []
-        for i, text in enumerate(texts):
+        ids, shares, texts_with = [], [], np.zeros(_DIMENSIONS, np.int32)
+        for text in texts:
             words = words_of(text)
-            ids, n = np.unique(np.array([f for w in words for f in word_features(w)], np.int64), return_counts=True)
-            rows.append(np.full(len(ids), i, np.int32))
-            columns.append(ids.astype(np.int32))
-            values.append((100 * n / (len(words) + _SMOOTHING)).astype(np.float32))
+            own, n = np.unique(np.array([f for w in words for f in word_features(w)], np.int32), return_counts=True)
+            texts_with[own] += 1
+            ids.append(own)
+            shares.append((100 * n / (len(words) + _SMOOTHING)).astype(np.float32))
+        for i, own in enumerate(ids):  # a feature of one or two texts can't be told from chance
+            common = texts_with[own] > 2
+            ids[i], shares[i] = own[common], shares[i][common]
         self.n = len(texts)
-        self.rows, self.columns, self.values = (np.concatenate(x) if x else np.zeros(0, int) for x in (rows, columns, values))
+        self.rows = np.repeat(np.arange(self.n, dtype=np.int32), [len(x) for x in ids])
+        self.columns, self.values = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (ids, shares))
 
     def most_telling(self, labels: np.ndarray, among: np.ndarray) -> np.ndarray:
         """The features in most documents of one class beyond their documents in the other."""
@@ -197,7 +203,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, str], id
     """
     known = labels.select(F.col(id_col).alias("id"), *(F.expr(c).cast("double").alias(f"is_{i}") for i, c in
                                                        enumerate(categories.values()))).dropna().dropDuplicates(["id"])
-    drawn = known.orderBy(F.xxhash64("id"), "id").limit(training_docs)
+    drawn = draw_rows(known, "id", training_docs)
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
             .join(F.broadcast(drawn), "id").dropDuplicates(["id"]).orderBy("id").toPandas())
     return ToxicityChain.fit(rows["text"].tolist(), {c: rows[f"is_{i}"].to_numpy() for i, c in enumerate(categories)})
