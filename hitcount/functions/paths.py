@@ -40,7 +40,7 @@ def referrer_host(referal: Column | str) -> Column:
     referrers without '://' or with an empty host give null.
     """
     ref = _col(referal)
-    after = F.substring_index(ref, "://", -1)
+    after = F.substring(ref, F.instr(ref, "://") + 3, 1 << 30)
     host = F.lower(F.regexp_extract(after, r"^([^/?#:]*)", 1))
     return F.when(ref.contains("://") & (host != ""), host)
 
@@ -65,18 +65,19 @@ def form_decode(value: Column | str) -> Column:
     """Decode an HTML form value; null when the result is not valid UTF-8.
 
     '+' becomes a space, then every %XX becomes one byte and the bytes are read
-    as UTF-8.  A '%' not followed by two hex digits, or bytes that do not form
-    valid UTF-8, make the whole value invalid.
+    as UTF-8.  A '%' not followed by two hex digits stays as it is.  Bytes that do
+    not form valid UTF-8 make the whole value invalid.
     """
     spaced = F.regexp_replace(_col(value), r"\+", " ")
     pieces = F.split(spaced, "%")
     escapes = F.slice(pieces, 2, 1 << 30)
-    well_escaped = F.forall(escapes, lambda p: p.rlike("^[0-9A-Fa-f]{2}"))
     raw = F.aggregate(
         escapes,
         F.encode(F.get(pieces, 0), "UTF-8"),
-        lambda acc, p: F.concat(acc, F.unhex(F.substring(p, 1, 2)),
-                                F.encode(F.substring(p, 3, 1 << 30), "UTF-8")),
+        lambda acc, p: F.when(p.rlike("^[0-9A-Fa-f]{2}"),
+                              F.concat(acc, F.unhex(F.substring(p, 1, 2)),
+                                       F.encode(F.substring(p, 3, 1 << 30), "UTF-8")))
+                        .otherwise(F.concat(acc, F.encode(F.concat(F.lit("%"), p), "UTF-8"))),
     )
     text = raw.cast("string")
-    return F.when(well_escaped & F.is_valid_utf8(text), text)
+    return F.when(F.is_valid_utf8(text), text)

@@ -16,23 +16,19 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from hitcount.operators.ingest import hits_from_log
+from hitcount.operators.ingest import hits_as_logged
 from hitcount.operators.page_views import build_page_views
-from hitcount.operators.sessions import bucket_rows_limit
+from hitcount.operators.sessions import DEFAULT_BUCKET_SECONDS
 from hitcount.schemas import ACCESS_LOG
-from hitcount.session import build_session, checkpoint_root
+from hitcount.session import build_session
 from hitcount.sources.storage import write_page_views
 from hitcount.sources.tables import read_checked
 
 
 def run(spark: SparkSession, input_path: str, output: str, overwrite: bool = False,
-        gap_seconds: int = 1800, bucket_seconds: int = 3600) -> str:
+        gap_seconds: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> str:
     lines = read_checked(spark, input_path, ACCESS_LOG)
-    checkpoint_root(spark)
-    # Sessionizing reads the hits twice; materialize them once.
-    hits = hits_from_log(lines).checkpoint(eager=True)
-    pv = build_page_views(hits, gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,
-                          max_bucket_rows=bucket_rows_limit(hits))
+    pv = build_page_views(hits_as_logged(lines), gap_seconds=gap_seconds, bucket_seconds=bucket_seconds)
     return write_page_views(pv, output, mode="overwrite" if overwrite else "error")
 
 
@@ -42,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--output", required=True, help="folder for the page-view table")
     ap.add_argument("--overwrite", action="store_true", help="replace an existing table")
     ap.add_argument("--gap-seconds", type=int, default=1800)
-    ap.add_argument("--bucket-seconds", type=int, default=3600,
+    ap.add_argument("--bucket-seconds", type=int, default=DEFAULT_BUCKET_SECONDS,
                     help="time slice for splitting very busy visitors across tasks")
     args = ap.parse_args(argv)
     run(build_session("build-page-views"), args.input, args.output, args.overwrite,

@@ -17,9 +17,8 @@ from pyspark.sql import SparkSession
 
 from hitcount.operators.ingest import hits_from_log
 from hitcount.operators.page_views import sessionized_page_hits, visit_table
-from hitcount.operators.sessions import bucket_rows_limit
 from hitcount.schemas import ACCESS_LOG
-from hitcount.session import build_session, checkpoint_root
+from hitcount.session import build_session
 from hitcount.sources.storage import write_atomically
 from hitcount.sources.tables import read_checked
 
@@ -27,10 +26,8 @@ from hitcount.sources.tables import read_checked
 def run(spark: SparkSession, input_path: str, output: str, overwrite: bool = False,
         gap_seconds: int = 1800) -> str:
     lines = read_checked(spark, input_path, ACCESS_LOG)
-    checkpoint_root(spark)
-    hits = hits_from_log(lines).checkpoint(eager=True)
-    table = visit_table(sessionized_page_hits(hits, gap_seconds=gap_seconds,
-                                              max_bucket_rows=bucket_rows_limit(hits)))
+    hits = hits_from_log(lines).select("hit_id", "remote_addr", "ts", "target", "referal")
+    table = visit_table(sessionized_page_hits(hits, gap_seconds=gap_seconds))
     return write_atomically(table, output, "overwrite" if overwrite else "error")
 
 

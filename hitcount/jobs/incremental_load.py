@@ -78,13 +78,16 @@ def load_lines(spark: SparkSession, rows: DataFrame, output: str, batch: int) ->
     p = _paths(output)
     firsts = first_copies(rows)
     if path_exists(spark, p["ledger"]):
-        seen = spark.read.parquet(p["ledger"]).where(F.col("batch") < batch).select(*COPY_KEY)
+        # Only the ledger's folders of this batch's files are read.
+        files = [r[0] for r in firsts.select("file_name").distinct().collect()]
+        seen = (spark.read.parquet(p["ledger"]).where(F.col("batch") < batch)
+                .where(F.col("file_name").isin(files)).select(*COPY_KEY))
         firsts = firsts.join(seen, list(COPY_KEY), "left_anti")
     parsed = parse_lines(firsts).checkpoint(eager=True)
     b = F.lit(batch)
     _write_partitions(parsed.select(*COPY_KEY, "line_id", b.alias("batch")), p["ledger"],
                       ("file_name", "batch"))
-    _write_partitions(parsed.where(F.col("reason").isNull()).select(*HIT_COLUMNS)
+    _write_partitions(parsed.where(F.col("reason").isNull()).select(*HIT_COLUMNS, "bytes_logged")
                       .withColumn("date", utc_date("ts")).withColumn("batch", b),
                       p["hits"], ("date", "batch"))
     _write_partitions(parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)

@@ -38,7 +38,7 @@ def run(spark: SparkSession, input_path: str, output: str) -> str:
     hits = parsed.where(F.col("reason").isNull()).select(*HIT_COLUMNS) \
                  .withColumn("date", utc_date("ts"))
     bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    write_atomically(hits.repartition("date"), f"{output.rstrip('/')}/hits", mode="overwrite",
+    write_atomically(hits.hint("rebalance", "date"), f"{output.rstrip('/')}/hits", mode="overwrite",
                      partition_by=("date",))
     write_atomically(bad, f"{output.rstrip('/')}/quarantine", mode="overwrite")
     return output

@@ -38,6 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("_f.protocol").alias("protocol"),
         F.col("_f.status").cast("int").alias("status"),
         F.nullif(F.col("_f.bytes"), F.lit("-")).try_cast("bigint").alias("bytes_send"),
+        F.col("_f.bytes").alias("bytes_logged"),
         F.col("_f.referer").alias("referal"),
         F.col("_f.agent").alias("useragent"),
         malformed_reason(F.col("line"), F.col("_f"), F.col("ts")).alias("reason"),
@@ -78,6 +79,12 @@ def hits_from_log(lines: DataFrame) -> DataFrame:
     return parse_access_log(lines)[0]
 
 
+def hits_as_logged(lines: DataFrame) -> DataFrame:
+    """Hits with ``bytes_logged``, the text of the size field, as page views store it."""
+    parsed = parse_lines(first_copies(lines))
+    return parsed.where(F.col("reason").isNull()).select(*HIT_COLUMNS, "bytes_logged")
+
+
 def copy_groups(lines: DataFrame) -> DataFrame:
     """One row per group of two or more identical shipped lines.
 
@@ -90,15 +97,3 @@ def copy_groups(lines: DataFrame) -> DataFrame:
                  F.min("ingest_ts").alias("first_ingest_ts"),
                  F.max("ingest_ts").alias("last_ingest_ts"))
             .where(F.col("copies") >= 2))
-
-
-def is_copy(lines: DataFrame) -> DataFrame:
-    """All rows with ``is_copy`` = not the smallest line_id of its copy group.
-
-    Joins each row to its group's smallest line_id (a grouped min, pre-aggregated
-    before the shuffle) instead of ranking rows inside one window partition.
-    """
-    kept = lines.groupBy(*COPY_KEY).agg(F.min("line_id").alias("_kept"))
-    return (lines.join(kept, list(COPY_KEY), "left")
-            .withColumn("is_copy", F.col("line_id") != F.col("_kept"))
-            .drop("_kept"))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import is_page
 from hitcount.functions.times import utc_text
-from hitcount.operators.sessions import (DEFAULT_BUCKET_SECONDS, DEFAULT_GAP_SECONDS,
-                                         DEFAULT_MAX_BUCKET_ROWS, sessionize)
+from hitcount.operators.sessions import DEFAULT_BUCKET_SECONDS, DEFAULT_GAP_SECONDS, sessionize
 from hitcount.schemas import PAGE_VIEW, PAGE_VIEW_FIELDS
 
 _TYPES = {f.name: f.dataType for f in PAGE_VIEW.fields}
@@ -42,6 +41,12 @@ def to_page_views(df: DataFrame, **fields: Column | str) -> DataFrame:
     return df.select(*cols)
 
 
+def _bytes_text(hits: DataFrame) -> Column:
+    """The response size as logged; from the number where the log's text was not kept."""
+    logged = "bytes_logged" if "bytes_logged" in hits.columns else "bytes_send"
+    return F.coalesce(F.col(logged).cast("string"), F.lit("-"))
+
+
 def hits_as_page_views(hits: DataFrame) -> DataFrame:
     """Hits mapped onto the record without sessionizing (session, staylong null; step 0)."""
     return to_page_views(
@@ -51,7 +56,7 @@ def hits_as_page_views(hits: DataFrame) -> DataFrame:
         request="target",
         referal="referal",
         useragent="useragent",
-        bytes_send=F.coalesce(F.col("bytes_send").cast("string"), F.lit("-")),
+        bytes_send=_bytes_text(hits),
         status=F.lpad(F.col("status").cast("string"), 3, "0"),
     )
 
@@ -63,11 +68,10 @@ def page_hits(hits: DataFrame) -> DataFrame:
 
 def sessionized_page_hits(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                          carry: tuple[str, ...] = (),
-                          max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """Page hits with session, step, stay_seconds (and ``next_<c>`` for ``carry``)."""
     return sessionize(page_hits(hits), gap_seconds=gap_seconds, bucket_seconds=bucket_seconds,
-                      carry=carry, max_bucket_rows=max_bucket_rows)
+                      carry=carry)
 
 
 def page_views_from_visits(visits: DataFrame, last_stay: str = "-") -> DataFrame:
@@ -82,18 +86,15 @@ def page_views_from_visits(visits: DataFrame, last_stay: str = "-") -> DataFrame
         staylong=F.coalesce(F.col("stay_seconds").cast("string"), F.lit(last_stay)),
         referal="referal",
         useragent="useragent",
-        bytes_send=F.coalesce(F.col("bytes_send").cast("string"), F.lit("-")),
+        bytes_send=_bytes_text(visits),
         status=F.lpad(F.col("status").cast("string"), 3, "0"),
     )
 
 
 def build_page_views(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, last_stay: str = "-",
-                     max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS, last_stay: str = "-") -> DataFrame:
     """Page hits to page views: visits cut at idle gaps, steps and time on page."""
-    return page_views_from_visits(
-        sessionized_page_hits(hits, gap_seconds, bucket_seconds, max_bucket_rows=max_bucket_rows),
-        last_stay)
+    return page_views_from_visits(sessionized_page_hits(hits, gap_seconds, bucket_seconds), last_stay)
 
 
 def select_page_views(df: DataFrame, *fields: str) -> DataFrame:

@@ -19,7 +19,8 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     each step joins the rank vector to the normalised edges and aggregates
     by destination.  The rank vector is checkpointed (reliable storage under
     the session's checkpoint folder) every few steps to cut lineage; the
-    loop stops when the L1 change is below ``tol``.
+    loop stops when the L1 change is below ``tol``, and it is an error if that
+    takes more than ``max_iter`` steps.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.where(F.col(weight) > 0).groupBy(src, dst).agg(F.sum(weight).alias("w"))
@@ -50,5 +51,7 @@ def page_rank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
         rank = new
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change:g} after {max_iter} steps")
     total = rank.select(F.sum("rank")).scalar()
     return rank.select("node", (F.col("rank") / total).alias("rank"))

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Block levels (bits dropped from the number); the coarsest covers 32-bit values whole.
-IPV4_LEVELS = (8, 12, 16, 20, 24, 28, 32)
+# Block levels (bits dropped from the number); 16 blocks of the coarsest cover all 32-bit values.
+IPV4_LEVELS = (8, 12, 16, 20, 24, 28)
 MAX_BLOCKS = 16
 
 
@@ -65,4 +65,6 @@ def lookup_ranges(keys: DataFrame, number: str, ranges: DataFrame, low: str, hig
     best = cand.groupBy(number).agg(
         F.min(F.struct(F.col(range_id), *[F.col(p) for p in payload])).alias("_r"))
     best = best.select(number, *[F.col(f"_r.{c}").alias(c) for c in (range_id, *payload)])
-    return keys.join(best, number, "left")
+    # Rows without a number would all meet in one task of the join.
+    located = keys.where(n.isNotNull()).join(best, number, "left")
+    return located.unionByName(keys.where(n.isNull()), allowMissingColumns=True)

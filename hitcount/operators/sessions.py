@@ -22,48 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitcount.functions.times import MICROS_PER_SECOND, epoch_micros
+from hitcount.session import checkpoint_root
 
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_BUCKET_SECONDS = 3600
-# Largest number of one visitor's hits a single window task should sort.
-DEFAULT_MAX_BUCKET_ROWS = 2_000_000
-
-
-def bucket_rows_limit(hits: DataFrame, max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> int | None:
-    """``max_bucket_rows`` if ``hits`` could hold a bucket over it, else None.
-
-    An input of at most ``max_bucket_rows`` rows cannot have a bigger bucket,
-    so the per-visitor bucket sizing can be skipped.  Runs a count, which is
-    cheap on materialized input; pass the result to ``sessionize``.
-    """
-    return max_bucket_rows if hits.count() > max_bucket_rows else None
-
-
-def _bucket_sizes(h: DataFrame, visitor: str, bucket_us: int, max_rows: int) -> DataFrame:
-    """Per visitor whose busiest bucket exceeds ``max_rows``: a finer bucket size.
-
-    The size is the default bucket halved until the busiest bucket (assuming
-    even spread) fits, so every bucket of one visitor has the same size and
-    buckets stay in time order.  Only busy visitors get a row; counting is a
-    partial aggregation, and the result is small (at most one row per
-    ``max_rows`` hits), so the planner can broadcast it.
-    """
-    per_bucket = h.groupBy(visitor, F.floor(F.col("_us") / F.lit(bucket_us)).alias("_b0")) \
-                  .agg(F.count(F.lit(1)).alias("_n"))
-    peak = per_bucket.where(F.col("_n") > max_rows) \
-                     .groupBy(visitor).agg(F.max("_n").alias("_peak"))
-    halvings = F.ceil(F.log2(F.col("_peak") / F.lit(float(max_rows)))).cast("int")
-    # Halving an integer below 2^53 by a power of two is exact in a double.
-    size = F.greatest(F.lit(1).cast("bigint"),
-                      F.floor(F.lit(float(bucket_us)) / F.pow(F.lit(2.0), halvings)).cast("bigint"))
-    return peak.select(visitor, size.alias("_size"))
-
+DEFAULT_BUCKET_SECONDS = 300
 
 def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
                hit_id: str = "hit_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-               carry: tuple[str, ...] = (),
-               max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Label hits with their visit.
 
     Hits with a null visitor or time are dropped.  Adds:
@@ -75,9 +42,9 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
     * ``next_<c>``     - for every column ``c`` in ``carry``, its value on the
       next hit of the same visit (null on the last hit)
 
-    Buckets are ``bucket_seconds`` long; a visitor with more than
-    ``max_bucket_rows`` hits in one bucket gets finer buckets of its own
-    (None turns this off).
+    Buckets are ``bucket_seconds`` long. The hits are stored once in the
+    checkpoint folder after they are ordered within their buckets; select the
+    columns you need beforehand.
     """
     gap_us = int(gap_seconds) * MICROS_PER_SECOND
     bucket_us = int(bucket_seconds) * MICROS_PER_SECOND
@@ -86,13 +53,7 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
 
     us = epoch_micros(ts, hits.schema[ts].dataType)
     h = hits.where(F.col(visitor).isNotNull() & F.col(ts).isNotNull()).withColumn("_us", us)
-    if max_bucket_rows is not None:
-        sizes = _bucket_sizes(h, visitor, bucket_us, int(max_bucket_rows))
-        h = h.join(F.broadcast(sizes), visitor, "left")
-        size = F.coalesce(F.col("_size"), F.lit(bucket_us).cast("bigint"))
-        h = h.withColumn("_b", F.floor(F.col("_us") / size)).drop("_size")
-    else:
-        h = h.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)))
+    h = h.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)))
 
     # Pass 1: within each (visitor, bucket), ordered by time then id.
     w = Window.partitionBy(visitor, "_b").orderBy("_us", hit_id)
@@ -108,6 +69,10 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
     h = (h.withColumn("_open_rn", F.last(F.when(starts, F.col("_rn")), ignorenulls=True).over(upto))
           .withColumn("_open_id", F.last(F.when(starts, F.col(hit_id)), ignorenulls=True).over(upto)))
 
+    # Both the summary and the final join read these rows.
+    checkpoint_root(hits.sparkSession)
+    h = h.checkpoint()
+
     # Pass 2: one row per (visitor, bucket); same partitioning, no new shuffle.
     # Fixed-width aggregates keep this a hash aggregation.
     aggs = [F.count(F.lit(1)).alias("_n"),

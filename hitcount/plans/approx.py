@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import url_path
 from hitcount.functions.times import utc_date
-from hitcount.operators.sketches import heavy_hitters
 from hitcount.plans import inputs
 
 
@@ -20,18 +19,18 @@ def approximate_visitors_per_day(spark: SparkSession, data_dir: str, rsd: float
 
 
 def heavy_pages(spark: SparkSession, data_dir: str, share: float = 0.01,
-                capacity: int = 1000) -> DataFrame:
+                tracked: int = 10_000) -> DataFrame:
     """Paths with at least ``share`` of page hits, with estimated counts, in one bounded pass.
 
-    With ``capacity`` counters an estimate is at most P / (capacity + 1) below
-    the true count (P = page hits), so reporting estimates of at least
-    share*P - P/(capacity+1) keeps every path at or above ``share``.
+    A sketch of ``tracked`` counters is off by well under a thousandth of all page
+    hits.  Paths are reported from three quarters of ``share`` on, so none at or
+    above ``share`` is missed and none below half of it gets in.
     """
     paths = inputs.page_hit_rows(spark, data_dir).select(url_path("target").alias("path"))
-    hh = heavy_hitters(paths, "path", capacity)
-    slack = 1.0 / (capacity + 1)
-    return hh.where(F.col("estimate") >= F.col("n") * (share - slack)) \
-             .select(F.col("value").alias("path"), F.col("estimate").alias("page_views"))
+    most = int(2 / share)  # no more paths than that can have half the share
+    top = paths.agg(F.expr(f"approx_top_k(path, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.inline("top")).where(F.col("count") >= 0.75 * share * F.col("n"))
+            .select(F.col("item").alias("path"), F.col("count").alias("page_views")))
 
 
 def stay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

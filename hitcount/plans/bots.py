@@ -68,9 +68,9 @@ def visitor_features(hits: DataFrame) -> DataFrame:
     and variation of gaps between hits, activity hours, night share).  All
     are partial aggregates, so a very busy address costs no more than others.
     """
-    # Gaps are measured within one address-hour, so the window partitions stay
-    # small even for an address that owns a large share of all hits.
-    w = Window.partitionBy("remote_addr", "_hour").orderBy("_us", "hit_id")
+    # Gaps are measured within five minutes of an address, so the window partitions
+    # stay small even for an address that owns a large share of all hits.
+    w = Window.partitionBy("remote_addr", F.floor(F.col("_us") / F.lit(300_000_000))).orderBy("_us", "hit_id")
     h = hits.select(
         "remote_addr", "hit_id",
         F.unix_micros("ts").alias("_us"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitcount.functions.times import epoch_micros
+from hitcount.operators.ingest import hits_as_logged
 from hitcount.operators.keyed_sum import sum_by_key
 from hitcount.operators.page_views import (build_page_views, hits_as_page_views,
                                            incomplete_page_views, select_page_views,
                                            update_page_views)
-from hitcount.operators.sessions import bucket_rows_limit
 from hitcount.operators.words import word_count
 from hitcount.plans import inputs
 from hitcount.session import scratch_path
@@ -66,13 +66,12 @@ def events_as_hits(events: DataFrame) -> DataFrame:
 def page_views_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field page-view table from the events table seen as web hits."""
     hits = events_as_hits(tables.read_table(spark, data_dir, "events"))
-    return build_page_views(hits, max_bucket_rows=bucket_rows_limit(hits))
+    return build_page_views(hits)
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-field page-view table from the access log."""
-    hits = inputs.materialized_hits(spark, data_dir)
-    return build_page_views(hits, max_bucket_rows=bucket_rows_limit(hits))
+    return build_page_views(hits_as_logged(tables.access_log(spark, data_dir)))
 
 
 def stored_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,13 +74,15 @@ def traffic_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     not in the catalogue.  The catalogue is joined on the exact path; the
     planner broadcasts it when its measured size is under the broadcast limit.
     """
-    p = inputs.page_hit_rows(spark, data_dir).select(url_path("target").alias("path"), "remote_addr")
+    # Counted by path and visitor first, so a busy page joins the catalogue as few rows.
+    p = inputs.page_hit_rows(spark, data_dir).groupBy(url_path("target").alias("path"), "remote_addr") \
+              .agg(F.count(F.lit(1)).alias("n"))
     pages = tables.read_table(spark, data_dir, "site_pages").select("path", "page_id", "section")
     j = p.join(pages, "path", "left")
     section = F.when(F.col("page_id").isNull(), F.lit("(unlisted)")) \
                .otherwise(F.coalesce("section", F.lit("(none)")))
     return j.groupBy(section.alias("section")).agg(
-        F.count(F.lit(1)).alias("page_views"), F.count_distinct("remote_addr").alias("visitors"),
+        F.sum("n").alias("page_views"), F.count_distinct("remote_addr").alias("visitors"),
         F.count_distinct("page_id").alias("pages"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.logline import log_time, with_log_fields
 from hitcount.functions.times import MICROS_PER_SECOND, utc_date, utc_hour_start
-from hitcount.operators.ingest import copy_groups, hits_from_log, is_copy
+from hitcount.operators.ingest import COPY_KEY, copy_groups, hits_from_log
 from hitcount.session import scratch_path
 from hitcount.sources import tables
 
@@ -105,14 +105,18 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per server and ingest hour: lines received, malformed lines, shipped-twice copies."""
     log = tables.access_log(spark, data_dir)
-    flagged = with_log_fields(is_copy(log))
+    # Equal lines are counted per hour first; each group's smallest line_id is then no copy.
+    per_hour = log.groupBy(*COPY_KEY, utc_hour_start("ingest_ts").alias("hour")) \
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("line_id"))
+    hour = F.struct("line_id", "hour", "n")
+    groups = per_hour.groupBy(*COPY_KEY).agg(F.min(hour).alias("first"), F.collect_list(hour).alias("hours"))
+    parsed = with_log_fields(groups)
     good = F.col("_f").isNotNull() & log_time(F.col("_f.time"), F.col("_f.offset")).isNotNull()
-    rows = flagged.select("server", utc_hour_start("ingest_ts").alias("hour"),
-                          (~good).alias("bad"), "is_copy")
+    rows = parsed.select("server", (~good).alias("bad"), F.col("first.line_id").alias("kept"), F.inline("hours"))
     return rows.groupBy("server", "hour").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("bad"), True)).alias("malformed"),
-        F.count(F.when(F.col("is_copy"), True)).alias("copies"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("malformed"),
+        F.sum(F.col("n") - (F.col("line_id") == F.col("kept")).cast("int")).alias("copies"),
     )
 
 

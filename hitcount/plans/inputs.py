@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import url_path
 from hitcount.operators.ingest import hits_from_log
-from hitcount.operators.page_views import (page_hits, page_views_from_visits,
-                                           sessionized_page_hits)
-from hitcount.operators.sessions import bucket_rows_limit
+from hitcount.operators.page_views import page_hits, sessionized_page_hits
 from hitcount.plans.ingest import PARSED_HITS_SQL
 from hitcount.session import checkpoint_root
 from hitcount.sources import tables
@@ -78,9 +76,9 @@ def materialized_hits(spark: SparkSession, data_dir: str,
                       columns: tuple[str, ...] | None = None) -> DataFrame:
     """Parsed hits (only ``columns`` if given) written once to the checkpoint folder.
 
-    Sessionizing reads its input on both sides of a join; materializing the
-    hits first keeps the parse and the copy-removal shuffle to one run and
-    cuts the lineage, so a lost executor recomputes from the stored hits.
+    For reports that read the hits more than once: the parse and the
+    copy-removal shuffle run once, and a lost executor recomputes from the
+    stored hits.
     Keeping only the columns a report uses keeps that write small.
     """
     checkpoint_root(spark)
@@ -102,13 +100,8 @@ def visits(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
 
     ``columns`` are the hit columns kept (all when None).
     """
-    source = materialized_hits(spark, data_dir, columns) if hit_rows is None else hit_rows
-    return sessionized_page_hits(source, carry=carry, max_bucket_rows=bucket_rows_limit(source))
-
-
-def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-field page-view table built from the access log."""
-    return page_views_from_visits(visits(spark, data_dir))
+    source = hits(spark, data_dir) if hit_rows is None else hit_rows
+    return sessionized_page_hits(source if columns is None else source.select(*columns), carry=carry)
 
 
 def with_path(df: DataFrame, target: str = "target") -> DataFrame:

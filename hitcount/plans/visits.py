@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import url_path
 from hitcount.functions.times import MICROS_PER_SECOND, utc_date
-from hitcount.operators.sessions import bucket_rows_limit, sessionize
+from hitcount.operators.sessions import sessionize
 from hitcount.plans import inputs
 from hitcount.plans.inputs import ALL_VISITS_SQL, PAGE_VIEWS_SQL, PAGE_VISITS_SQL
 
 
 def _all_hit_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    h = inputs.materialized_hits(spark, data_dir, ("hit_id", "remote_addr", "ts"))
-    return sessionize(h, max_bucket_rows=bucket_rows_limit(h))
+    return sessionize(inputs.hits(spark, data_dir).select("hit_id", "remote_addr", "ts"))
 
 
 def hit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +212,7 @@ def funnel(spark: SparkSession, data_dir: str, stages: tuple[str, ...] = FUNNEL_
     aggregation joined on session, so no visit is collected into one row.
     """
     v = _page_visits(spark, data_dir).where(F.col("path").isin(*stages)) \
-        .select("session", "path", "step")
+        .select("session", "path", "step").checkpoint()  # few rows, read by every stage
     reached = None
     counts = []
     for k, stage in enumerate(stages, start=1):

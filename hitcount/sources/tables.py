@@ -27,25 +27,6 @@ def read_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return df
 
 
-# Tables whose heavy per-row work (word splitting) runs before any shuffle.
-ROW_HEAVY_TABLES = ("text_lines", "documents")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    A table stored as one large file with one row group is scanned by one
-    task, which would then do all per-row parsing alone.  Only in that case
-    the rows are dealt round-robin to ``defaultParallelism`` partitions; an
-    input already split at least that finely (the normal case for large
-    tables) is left as it is, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; the library's own tables are schema-checked."""
     declared = {
@@ -57,8 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "visitor_reviews": schemas.VISITOR_REVIEWS,
     }
     path = table_path(data_dir, name)
-    df = read_checked(spark, path, declared[name]) if name in declared else spark.read.parquet(path)
-    return spread(df) if name in ROW_HEAVY_TABLES else df
+    return read_checked(spark, path, declared[name]) if name in declared else spark.read.parquet(path)
 
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,14 +25,14 @@ def test_keyed_sum_aggregates_before_the_shuffle(spark, small_dir):
 
 
 def test_page_views_plan(spark, small_dir):
-    hits = inputs.materialized_hits(spark, small_dir)
+    hits = inputs.hits(spark, small_dir)
     plan = _plan(build_page_views(hits))
     assert "Python" not in plan
-    # The hits are shuffled on (visitor, bucket) once per side of the bucket
-    # join; the other exchanges carry per-bucket counts and summaries.
+    # The hits were ordered and stored before; this exchange carries one
+    # partly aggregated row per bucket, not the hits.
     import re
     full = re.findall(r"Exchange hashpartitioning\(remote_addr#\d+, _b#\d+L", plan)
-    assert len(full) == 2
+    assert len(full) == 1
     assert "SortAggregate" not in plan
     assert "BroadcastExchange" in plan or "HashedRelationBroadcastMode" in plan
 

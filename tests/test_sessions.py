@@ -94,13 +94,15 @@ def test_bucketed_matches_one_window_on_log(spark, data_root, folder, bucket):
     assert rows_of(a) == rows_of(b)
 
 
-@pytest.mark.parametrize("max_rows", [1, 2, 5, 40])
-def test_busy_visitors_get_finer_buckets(spark, small_dir, max_rows):
-    hits = inputs.hits(spark, small_dir)
-    cols = ["hit_id", "session", "step", "stay_seconds", "next_target"]
-    a = sessionize(hits, carry=("target",), max_bucket_rows=max_rows).select(*cols)
-    b = sessionize_simple(hits, carry=("target",)).select(*cols)
-    assert rows_of(a) == rows_of(b)
+def test_bytes_stay_as_logged(spark):
+    """The log lines are made up for the test."""
+    from hitcount.operators.ingest import hits_as_logged
+    sizes = ["007", "12345678901234567890", "-", "15"]
+    rows = [(i, "web-01", "f", dt.datetime(2024, 3, 1), f'10.0.0.{i} - - [01/Mar/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 {n} "-" "x"')
+            for i, n in enumerate(sizes)]
+    lines = spark.createDataFrame(rows, "line_id long, server string, file_name string, ingest_ts timestamp, line string")
+    found = build_page_views(hits_as_logged(lines)).select("remote_addr", "bytes_send").collect()
+    assert dict(map(tuple, found)) == {f"10.0.0.{i}": n for i, n in enumerate(sizes)}
 
 
 def test_steps_are_one_to_n(spark, small_dir):

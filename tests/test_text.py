@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hitcount.operators.sketches import heavy_hitters
 from hitcount.operators.words import word_count
 from hitcount.plans import approx, core, text
 from tests.conftest import duck, rows_of, sql_rows
@@ -39,18 +38,6 @@ def test_distinct_words_estimate(spark, small_dir):
     assert est.words == exact.agg(F.sum("total")).first()[0]
 
 
-def test_heavy_hitters_bound(spark):
-    # Made-up skewed values: a few heavy ones and a long tail.
-    vals = [("h1",)] * 3000 + [("h2",)] * 1000 + [(f"t{i}",) for i in range(6000)] + [(None,)] * 10
-    df = spark.createDataFrame(vals, "v string").repartition(7)
-    hh = {r.value: (r.estimate, r.n) for r in heavy_hitters(df, "v", capacity=50).collect()}
-    n = len(vals)
-    assert hh["h1"][1] == n
-    assert 3000 - n / 51 <= hh["h1"][0] <= 3000
-    assert 1000 - n / 51 <= hh["h2"][0] <= 1000
-    assert all(est <= 1 for k, (est, _) in hh.items() if k.startswith("t"))
-
-
 def test_heavy_pages_bounds(spark, small_dir):
     from hitcount.functions.paths import url_path
     from hitcount.plans import inputs

@@ -52,7 +52,7 @@ def test_query_param_and_decoding_match_python(spark):
     targets = ["/search?q=red+shoes", "/search?page=2&q=caf%C3%A9%20bar", "/search?q=a&q=b",
                "/search?qq=x", "/search", "/search?q=", "/search?q", "/search?q=%FF%FE",
                "/search?q=100%25+sure", "/search?q=%E6%95%B0%E6%8D%AE", "/search?x=1&q=%C3",
-               "/search?q=raw+été+Ünïcode"]
+               "/search?q=raw+été+Ünïcode", "/search?q=50%+off", "/search?q=%4", "/search?q=%zz%41%"]
     df = spark.createDataFrame([(t,) for t in targets], "target string")
     got = df.select("target", query_param("target", "q").alias("q")) \
             .select("target", "q", form_decode("q").alias("d")).collect()
@@ -65,10 +65,10 @@ def test_query_param_and_decoding_match_python(spark):
 
 def test_referrer_host(spark):
     rows = [("https://Blog.Example.net:8080/x",), ("http://a.example/?q",), ("-",), ("https:///x",),
-            ("ftp://h.example#f",), ("no-scheme.example/x",)]
+            ("ftp://h.example#f",), ("no-scheme.example/x",), ("https://a.example/r?u=https://b.example/x",)]
     df = spark.createDataFrame(rows, "r string")
     got = [r.h for r in df.select(referrer_host("r").alias("h")).collect()]
-    assert got == ["blog.example.net", "a.example", None, None, "h.example", None]
+    assert got == ["blog.example.net", "a.example", None, None, "h.example", None, "a.example"]
 
 
 def test_search_terms_count_words(spark, small_dir):
