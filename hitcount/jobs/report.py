@@ -35,6 +35,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "visit-durations": visits.visit_durations,
     "time-on-page": visits.time_on_page_by_path,
     "transitions": visits.transitions,
+    "click-paths": visits.click_paths,
     "funnel": visits.funnel,
     "page-rank": navigation.navigation_rank,
     "daily-traffic": traffic.traffic_by_day,
@@ -58,6 +59,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "retention": history.retention_sets,
     "geolocation": geo.located_visitors,
     "countries": geo.traffic_by_country,
+    "bots-by-country": geo.bot_traffic_by_country,
     "sections": geo.traffic_by_section,
     "unvisited-pages": geo.unvisited_pages,
     "verdicts": bots.visitor_verdicts,

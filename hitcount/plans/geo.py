@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitcount.functions.agents import is_bot_agent
 from hitcount.functions.net import ipv4_number
 from hitcount.functions.paths import url_path
+from hitcount.functions.times import utc_date
 from hitcount.operators.ranges import lookup_ranges
 from hitcount.plans import inputs
 from hitcount.plans.ingest import PARSED_HITS_SQL
 from hitcount.plans.inputs import PAGE_HITS_SQL
+from hitcount.plans.traffic import BOT_SQL
 from hitcount.sources import tables
 
 _IP_NUMBER_SQL = """CASE WHEN regexp_full_match(remote_addr, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
@@ -67,6 +70,27 @@ FROM a LEFT JOIN m USING (remote_addr) LEFT JOIN ip_ranges r ON r.range_id = m.r
 """
 
 
+def bot_traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automated and human page views per country ('unknown' when not placed) and UTC day."""
+    bot = is_bot_agent("useragent")
+    per = inputs.page_hit_rows(spark, data_dir).groupBy("remote_addr", utc_date("ts").alias("day")).agg(
+        F.count(F.when(bot, True)).alias("bot"), F.count(F.when(~bot, True)).alias("human"))
+    located = locate_addresses(per, tables.read_table(spark, data_dir, "ip_ranges"))
+    return located.groupBy("day", F.coalesce("country_code", F.lit("unknown")).alias("country")).agg(
+        F.sum("bot").alias("bot_page_views"), F.sum("human").alias("human_page_views"))
+
+
+BOT_TRAFFIC_BY_COUNTRY_SQL = f"""
+WITH p AS (SELECT remote_addr, CAST(ts AS DATE) AS day, {BOT_SQL} AS bot FROM ({PAGE_HITS_SQL})),
+a AS (SELECT DISTINCT remote_addr, {_IP_NUMBER_SQL} AS ip FROM p),
+m AS (SELECT remote_addr, min(country_code) AS country FROM a JOIN ip_ranges r ON a.ip BETWEEN r.ip_from AND r.ip_to
+      GROUP BY remote_addr)
+SELECT day, coalesce(country, 'unknown') AS country, count(*) FILTER (WHERE bot) AS bot_page_views,
+       count(*) FILTER (WHERE NOT bot) AS human_page_views
+FROM p LEFT JOIN m USING (remote_addr) GROUP BY 1, 2
+"""
+
+
 def traffic_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views, visitors and matched catalogue pages per site section.
 

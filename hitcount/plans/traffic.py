@@ -15,7 +15,7 @@ from hitcount.plans.inputs import PAGE_HITS_SQL, PAGE_VISITS_SQL
 
 _STATIC_SQL = ("regexp_matches(lower(split_part(target, '?', 1)), "
                "'\\.(css|js|png|jpg|jpeg|gif|svg|ico|woff|woff2)$')")
-_BOT_SQL = ("(useragent = '-' OR lower(useragent) LIKE '%bot%' OR lower(useragent) LIKE '%spider%' "
+BOT_SQL = ("(useragent = '-' OR lower(useragent) LIKE '%bot%' OR lower(useragent) LIKE '%spider%' "
             "OR lower(useragent) LIKE '%crawl%' OR lower(useragent) LIKE '%curl/%' "
             "OR lower(useragent) LIKE '%python-requests%' OR lower(useragent) LIKE '%go-http-client%' "
             "OR lower(useragent) LIKE '%feedfetcher%')")
@@ -224,7 +224,7 @@ def hit_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFY_HITS_SQL = f"""
-SELECT hit_id, {_STATIC_SQL} AS is_static, {_BOT_SQL} AS is_bot FROM ({PARSED_HITS_SQL})
+SELECT hit_id, {_STATIC_SQL} AS is_static, {BOT_SQL} AS is_bot FROM ({PARSED_HITS_SQL})
 """
 
 
@@ -242,10 +242,10 @@ def bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOT_SHARE_BY_DAY_SQL = f"""
-SELECT CAST(ts AS DATE) AS day, count(*) AS hits, count(*) FILTER (WHERE {_BOT_SQL}) AS bot_hits,
+SELECT CAST(ts AS DATE) AS day, count(*) AS hits, count(*) FILTER (WHERE {BOT_SQL}) AS bot_hits,
        count(*) FILTER (WHERE NOT {_STATIC_SQL}) AS page_hits,
-       count(*) FILTER (WHERE {_BOT_SQL} AND NOT {_STATIC_SQL}) AS bot_page_hits,
-       count(*) FILTER (WHERE {_BOT_SQL}) / count(*) AS bot_share
+       count(*) FILTER (WHERE {BOT_SQL} AND NOT {_STATIC_SQL}) AS bot_page_hits,
+       count(*) FILTER (WHERE {BOT_SQL}) / count(*) AS bot_share
 FROM ({PARSED_HITS_SQL}) GROUP BY 1
 """
 

@@ -194,6 +194,29 @@ def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("session").alias("visits"))
 
 
+def click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of three pages within visits, with its occurrences, visits and visitors.
+
+    A page knows the next one; joining it to the row of that next step adds the
+    third, so no visit is gathered in one task.
+    """
+    v = _page_visits(spark, data_dir, carry=("target",)).where(F.col("next_target").isNotNull()).select(
+        "session", "remote_addr", "step", "path", url_path("next_target").alias("next_path")).checkpoint()
+    third = v.select("session", (F.col("step") - 1).alias("step"), F.col("next_path").alias("path_3"))
+    return (v.join(third, ["session", "step"])
+            .groupBy(F.col("path").alias("path_1"), F.col("next_path").alias("path_2"), "path_3")
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("session").alias("visits"),
+                 F.count_distinct("remote_addr").alias("visitors")))
+
+
+CLICK_PATHS_SQL = f"""
+SELECT a.path AS path_1, b.path AS path_2, c.path AS path_3, count(*) AS occurrences,
+       count(DISTINCT a.session) AS visits, count(DISTINCT a.remote_addr) AS visitors
+FROM ({PAGE_VISITS_SQL}) a JOIN ({PAGE_VISITS_SQL}) b ON b.session = a.session AND b.step = a.step + 1
+JOIN ({PAGE_VISITS_SQL}) c ON c.session = a.session AND c.step = a.step + 2 GROUP BY ALL
+"""
+
+
 PAGE_TRANSITIONS_SQL = f"""
 SELECT path AS from_path, next_path AS to_path, count(*) AS transitions,
        count(DISTINCT session) AS visits

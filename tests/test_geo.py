@@ -38,3 +38,10 @@ def test_range_lookup_matches_brute_force(spark):
     for n in nums:
         hits = sorted((rid, tag) for rid, lo, hi, tag in ranges if n is not None and lo <= n <= hi)
         assert got[n] == (hits[0] if hits else (None, None))
+
+
+def test_bot_traffic_by_country_match_sql(spark, small_dir, odd_dir):
+    from hitcount.plans import geo as plans
+    from tests.conftest import duck, rows_of, sql_rows
+    for folder in (small_dir, odd_dir):
+        assert rows_of(plans.bot_traffic_by_country(spark, folder)) == sql_rows(duck(folder), plans.BOT_TRAFFIC_BY_COUNTRY_SQL)

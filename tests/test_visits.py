@@ -26,3 +26,10 @@ CASES = [
 def test_visit_reports_match_sql(spark, odd_dir, query, sql):
     got = rows_of(query(spark, odd_dir))
     assert got == sql_rows(duck(odd_dir), sql)
+
+
+def test_click_paths_match_sql(spark, small_dir, odd_dir):
+    from hitcount.plans import visits as plans
+    from tests.conftest import duck, rows_of, sql_rows
+    for folder in (small_dir, odd_dir):
+        assert rows_of(plans.click_paths(spark, folder)) == sql_rows(duck(folder), plans.CLICK_PATHS_SQL)
