@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so that day and hour boundaries, gaps and
 # formatted times never shift with the machine's zone; adaptive execution so
-# shuffle partitions are coalesced and skewed joins are split at run time.
+# shuffle partitions are coalesced and skewed joins are split at run time;
+# sessions merged before the shuffle, so a busy visitor sends few rows.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
 }
 

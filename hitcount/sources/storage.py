@@ -28,6 +28,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def newest_complete(spark: SparkSession, parent: str) -> str:
+    """The folder in ``parent`` that comes last by name among those Spark finished writing."""
+    fs, jparent = _fs(spark, parent)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    done = [str(f.getPath()) for f in fs.listStatus(jparent) if fs.exists(path(f.getPath(), "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"{parent} holds no complete table")
+    return max(done)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def non_null_guard(df: DataFrame, fields: tuple[str, ...], what: str) -> DataFrame:
     """Fail the running job on the first row with a null in ``fields``."""
     def guarded(name: str) -> Column:

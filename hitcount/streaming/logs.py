@@ -13,6 +13,7 @@ from hitcount.operators.ingest import HIT_COLUMNS, parse_lines
 # Lines arrive up to 72 hours after their logged time; the watermark waits a
 # little longer so no such line is ever treated as too late.
 DEFAULT_LATENESS = "73 hours"
+_WINDOW_COUNTS = "window_start timestamp, window_end timestamp, remote_addr string, hits long"
 
 
 def start_log_parse(lines: DataFrame, output: str, checkpoint: str,
@@ -51,41 +52,36 @@ def parsed_page_hit_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -
             .where(is_page("target")))
 
 
-def _upsert_sink(output: str):
-    """foreachBatch writer keeping every version of updated rows, tagged by micro-batch id."""
-    def each(batch_df: DataFrame, batch_id: int) -> None:
-        (batch_df.withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(output))
-    return each
-
-
 def start_windowed_visitor_counts(page_hits: DataFrame, output: str, checkpoint: str,
                                   window: str, slide: str | None = None,
                                   trigger: dict | None = None) -> StreamingQuery:
     """Per event-time window and address: hits, kept as watermark-bounded state.
 
-    Update mode emits the current count of every (window, address) that
-    changed; the sink keeps each version tagged by micro-batch, and
-    ``read_window_counts`` takes the latest one.  State for a window is
-    dropped once the watermark passes its end.
+    A window's counts are appended to ``output`` once, when the watermark passes
+    its end.  Until then they are state in ``checkpoint``; ``read_window_counts``
+    reads both.
     """
     w = F.window("ts", window, slide) if slide else F.window("ts", window)
-    counts = page_hits.groupBy(w.alias("w"), "remote_addr").agg(F.count(F.lit(1)).alias("hits"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "remote_addr", "hits")
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_upsert_sink(output))
+    counts = page_hits.groupBy(w.alias("w"), "remote_addr").agg(F.count("*").alias("hits"))
+    writer = (counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            "remote_addr", "hits")
+              .writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Per window: hits and distinct addresses, from the latest version of each (window, address)."""
-    rows = spark.read.parquet(output)
-    latest = rows.groupBy("window_start", "window_end", "remote_addr").agg(
-        F.max_by("hits", "batch").alias("hits"))
-    return latest.groupBy("window_start", "window_end").agg(
-        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("visitors"))
+def read_window_counts(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Per window, closed or still open: hits and distinct addresses.
+
+    Read it while the stream is stopped or between micro-batches, when ``output``
+    and ``checkpoint`` stand at the same one.
+    """
+    closed = spark.read.schema(_WINDOW_COUNTS).parquet(output)
+    still_open = (spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+                  .select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                          "key.remote_addr", F.col("value.count").alias("hits")))
+    return closed.union(still_open).groupBy("window_start", "window_end").agg(
+        F.sum("hits").alias("hits"), F.count("*").alias("visitors"))
 
 
 def all_hit_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -93,4 +89,3 @@ def all_hit_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
     parsed = parse_lines(lines).where(F.col("reason").isNull())
     return (parsed.withWatermark("ts", lateness)
             .dropDuplicatesWithinWatermark(["server", "file_name", "line"]))
-

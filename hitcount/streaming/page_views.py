@@ -11,8 +11,10 @@ Closed visits are written once, tagged with the micro-batch id (a replayed
 micro-batch rewrites the same rows), and the per-visitor frontier moves on.
 
 Layout under ``output``: ``loaded/`` (hits, quarantine, ledger), ``views/``
-(page views by batch) and ``frontier/`` (per-visitor emitted-until times,
-plus the oldest pending time and the largest event time, by batch).
+(page views by batch), ``frontier/`` (by batch: emitted-until times of visitors
+seen within the lateness bound, the oldest pending time and the largest event
+time) and ``ended/`` once the input has ended.  A micro-batch reads only the
+frontier that the one before it left.
 """
 
 from __future__ import annotations
@@ -33,7 +35,8 @@ FLUSH_BATCH = 1 << 30
 
 def _dirs(output: str) -> dict[str, str]:
     root = output.rstrip("/")
-    return {"loaded": f"{root}/loaded", "views": f"{root}/views", "frontier": f"{root}/frontier"}
+    return {"loaded": f"{root}/loaded", "views": f"{root}/views", "frontier": f"{root}/frontier",
+            "ended": f"{root}/ended"}
 
 
 def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
@@ -41,6 +44,15 @@ def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
+def _last_frontier(spark: SparkSession, path: str, batch: int) -> DataFrame | None:
+    """The frontier that the newest micro-batch before ``batch`` left."""
+    if not path_exists(spark, path):
+        return None
+    frontier = spark.read.parquet(path)
+    last = frontier.where(F.col("batch") < batch).agg(F.max("batch")).first()[0]
+    return None if last is None else frontier.where(F.col("batch") == last)
+
+
 def close_visits(spark: SparkSession, output: str, batch: int, flush: bool = False,
                  gap_seconds: int = 1800, lateness_seconds: int = LATENESS_SECONDS) -> None:
     """Emit every visit closed as of ``batch`` (all remaining visits with ``flush``)."""
@@ -50,24 +62,17 @@ def close_visits(spark: SparkSession, output: str, batch: int, flush: bool = Fal
     if not path_exists(spark, hits_path):
         return
     hits = page_hits(spark.read.parquet(hits_path).where(F.col("batch") <= batch))
-    prior = None
-    if path_exists(spark, d["frontier"]):
-        prior = spark.read.parquet(d["frontier"]).where(F.col("batch") < batch)
+    prior, max_seen = _last_frontier(spark, d["frontier"], batch), None
+    emitted = spark.createDataFrame([], "remote_addr string, until_us long")
     if prior is not None:
-        meta = prior.where(F.col("remote_addr").isNull()).orderBy(F.col("batch").desc()).first()
-        pending_from, max_seen = (meta.pending_from_us, meta.max_us) if meta else (None, None)
-        emitted = prior.where(F.col("remote_addr").isNotNull()) \
-            .groupBy("remote_addr").agg(F.max("until_us").alias("until_us"))
-    else:
-        pending_from, max_seen, emitted = None, None, None
-    if pending_from is not None:
+        meta = prior.where(F.col("remote_addr").isNull()).first()
+        max_seen = meta.max_us
+        emitted = prior.where(F.col("remote_addr").isNotNull()).select("remote_addr", "until_us")
         # The date bound prunes whole partitions; the time bound is exact.
-        first_day = F.date_from_unix_date(F.lit(pending_from // 86_400_000_000).cast("int"))
-        hits = hits.where((F.col("date") >= first_day) & (F.unix_micros("ts") >= pending_from))
-    if emitted is not None:
-        hits = hits.join(emitted, "remote_addr", "left") \
-            .where(F.col("until_us").isNull() | (F.unix_micros("ts") > F.col("until_us"))) \
-            .drop("until_us")
+        first_day = F.date_from_unix_date(F.lit(meta.pending_from_us // 86_400_000_000).cast("int"))
+        hits = (hits.where((F.col("date") >= first_day) & (F.unix_micros("ts") >= meta.pending_from_us))
+                .join(emitted, "remote_addr", "left")
+                .where(F.col("until_us").isNull() | (F.unix_micros("ts") > F.col("until_us"))).drop("until_us"))
     hits = hits.drop("batch", "date").checkpoint(eager=True)
     batch_max = hits.select(F.max(F.unix_micros("ts"))).first()[0]
     seen = [v for v in (max_seen, batch_max) if v is not None]
@@ -80,20 +85,29 @@ def close_visits(spark: SparkSession, output: str, batch: int, flush: bool = Fal
     closed = ends.where(F.col("_end") + gap_us < watermark)
     done = visits.join(closed, "session", "left_semi")
     _overwrite(page_views_from_visits(done).withColumn("batch", F.lit(batch)), d["views"], "batch")
-    until = done.groupBy("remote_addr").agg(F.max("_us").alias("until_us"))
+    if flush:
+        return
     open_min = visits.join(closed, "session", "left_anti").select(F.min("_us")).first()[0]
     pending = min(open_min, watermark) if open_min is not None else watermark
+    # Hits before ``pending`` are never read again, so neither are visitors emitted up to there.
+    until = (done.select("remote_addr", F.col("_us").alias("until_us")).union(emitted)
+             .groupBy("remote_addr").agg(F.max("until_us").alias("until_us")).where(F.col("until_us") >= pending))
     meta_row = spark.createDataFrame([(None, None, pending, max_us)],
                                      "remote_addr string, until_us long, pending_from_us long, max_us long")
-    frontier = until.select("remote_addr", "until_us", F.lit(None).cast("long").alias("pending_from_us"),
-                            F.lit(None).cast("long").alias("max_us")).unionByName(meta_row)
+    frontier = until.unionByName(meta_row, allowMissingColumns=True)
     _overwrite(frontier.withColumn("batch", F.lit(batch)), d["frontier"], "batch")
 
 
 def start_page_views(lines: DataFrame, output: str, checkpoint: str, gap_seconds: int = 1800,
                      lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream: load each micro-batch, then emit the visits it closes."""
+    """Start the stream: load each micro-batch, then emit the visits it closes.
+
+    After ``flush`` the stream can't go on, because its last visits are emitted and a
+    later hit might have to change them.
+    """
     d = _dirs(output)
+    if path_exists(lines.sparkSession, d["ended"]):
+        raise RuntimeError(f"the input of {output} has ended; start a new output for further lines")
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -105,7 +119,8 @@ def start_page_views(lines: DataFrame, output: str, checkpoint: str, gap_seconds
 
 
 def flush(spark: SparkSession, output: str, gap_seconds: int = 1800) -> None:
-    """At the end of the input, emit every visit still open."""
+    """At the end of the input, emit every visit still open. A flush that failed can be repeated."""
+    spark.range(1).write.mode("ignore").parquet(_dirs(output)["ended"])
     close_visits(spark, output, FLUSH_BATCH, True, gap_seconds)
 
 

@@ -1,103 +1,44 @@
-"""Visits counted continuously from a hit stream, with late hits merged in."""
+"""Visits counted continuously from a hit stream by event-time session windows."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = "remote_addr string, visit_start_us long, visit_end_us long, hits long, live boolean"
-STATE_SCHEMA = "visits string"
-
-
-def _runs(us: np.ndarray, gap_us: int) -> list[tuple[int, int, int]]:
-    """Maximal runs of sorted times whose consecutive gaps are at most ``gap_us``."""
-    if len(us) == 0:
-        return []
-    us = np.sort(us)
-    cut = np.flatnonzero(np.diff(us) > gap_us)
-    starts = np.r_[0, cut + 1]
-    ends = np.r_[cut, len(us) - 1]
-    return [(int(us[s]), int(us[e]), int(e - s + 1)) for s, e in zip(starts, ends)]
-
-
-def merge_visits(visits: list[tuple[int, int, int]], gap_us: int) -> list[tuple[int, int, int]]:
-    """Merge (start, end, hits) runs that overlap or lie at most ``gap_us`` apart."""
-    out: list[list[int]] = []
-    for s, e, n in sorted(visits):
-        if out and s - out[-1][1] <= gap_us:
-            out[-1][1] = max(out[-1][1], e)
-            out[-1][2] += n
-        else:
-            out.append([s, e, n])
-    return [tuple(v) for v in out]
-
 
-def _visit_updater(gap_us: int):
-    def update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        addr = key[0]
-        old = [tuple(v) for v in json.loads(state.get[0])] if state.exists else []
-        if state.hasTimedOut:
-            # Every visit of this address ended more than a gap before the
-            # watermark; none can grow any more.
-            state.remove()
-            return
-        runs = list(old)
-        for chunk in chunks:
-            runs += _runs(chunk["us"].to_numpy(dtype=np.int64), gap_us)
-        merged = merge_visits(runs, gap_us)
-        old_set, new_set = set(old), set(merged)
-        new_starts = {v[0] for v in merged}
-        rows = [(addr, s, e, n, True) for s, e, n in merged if (s, e, n) not in old_set]
-        rows += [(addr, s, e, n, False) for s, e, n in old if s not in new_starts]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        keep = [v for v in merged if v[1] + gap_us >= watermark_us]
-        state.update((json.dumps(keep),))
-        last_end = max(v[1] for v in merged)
-        state.setTimeoutTimestamp(int((last_end + gap_us) // 1000) + 1)
-        if rows:
-            yield pd.DataFrame(rows, columns=["remote_addr", "visit_start_us", "visit_end_us", "hits", "live"])
-    return update
+VISIT_SCHEMA = "remote_addr string, visit_start timestamp, visit_end timestamp, hits long"
 
 
 def start_visit_counts(hits: DataFrame, output: str, checkpoint: str, gap_seconds: int = 1800,
                        trigger: dict | None = None) -> StreamingQuery:
     """Count visits (maximal runs of one address's hits at most ``gap_seconds`` apart).
 
-    ``hits`` is a watermarked hit stream.  Per address, the state keeps only
-    (start, end, hits) of visits that a hit not yet behind the watermark could
-    still extend; each update emits the visits it created or changed, and a
-    tombstone (``live`` false) for a visit merged into another by a late hit.
-    The sink keeps every version tagged by micro-batch; ``read_visits``
-    takes the latest live version of each visit.
+    ``hits`` is a watermarked hit stream.  A visit is appended to ``output`` once,
+    when the watermark passes its last hit by more than the gap and no hit can
+    extend it any more.  Until then it is state in ``checkpoint``, where a late hit
+    may still lengthen it or join it to another (``read_open_visits``).
     """
-    gap_us = int(gap_seconds) * 1_000_000
-    slim = hits.select("remote_addr", "ts", F.unix_micros("ts").alias("us"))
-    out = slim.groupBy("remote_addr").applyInPandasWithState(
-        _visit_updater(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def each(batch_df: DataFrame, batch_id: int) -> None:
-        (batch_df.withColumn("batch", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(output))
-
-    writer = out.writeStream.outputMode("update").foreachBatch(each) \
-        .option("checkpointLocation", checkpoint)
+    # A session window excludes its end, so the extra microsecond lets a gap of
+    # exactly ``gap_seconds`` continue the visit.
+    visit = F.session_window("ts", f"{int(gap_seconds)} seconds 1 microsecond").alias("visit")
+    counts = hits.groupBy("remote_addr", visit).agg(F.max("ts").alias("visit_end"), F.count("*").alias("hits"))
+    writer = (counts.select("remote_addr", F.col("visit.start").alias("visit_start"), "visit_end", "hits")
+              .writeStream.outputMode("append").format("parquet").option("path", output)
+              .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:
-    """One row per visit: remote_addr, visit_start, visit_end, hits."""
-    rows = spark.read.parquet(output)
-    latest = rows.groupBy("remote_addr", "visit_start_us").agg(
-        F.max_by(F.struct("visit_end_us", "hits", "live"), "batch").alias("v"))
-    return latest.where(F.col("v.live")).select(
-        "remote_addr", F.timestamp_micros("visit_start_us").alias("visit_start"),
-        F.timestamp_micros("v.visit_end_us").alias("visit_end"), F.col("v.hits").alias("hits"))
+    """One row per closed visit: remote_addr, visit_start, visit_end, hits."""
+    return spark.read.schema(VISIT_SCHEMA).parquet(output)
+
+
+def read_open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The visits that had not closed when the stream stopped, with the columns of ``read_visits``.
+
+    At the end of the input these are the last visits; nothing is written, so the
+    stream can also go on afterwards.
+    """
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    return state.select("value.remote_addr", F.col("value.session_window.start").alias("visit_start"),
+                        F.col("value.max").alias("visit_end"), F.col("value.count").alias("hits"))

@@ -1,30 +1,11 @@
 import datetime as dt
 import os
-import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from hitcount.streaming import visits, words
 
 
-def test_merge_visits_matches_brute_force():
-    rng = random.Random(3)
-    for _ in range(200):
-        times = sorted(rng.sample(range(0, 20000), rng.randint(1, 25)))
-        gap = 1800
-        want = []
-        for t in times:
-            if want and t - want[-1][1] <= gap:
-                want[-1] = (want[-1][0], t, want[-1][2] + 1)
-            else:
-                want.append((t, t, 1))
-        chunks = [times[i::3] for i in range(3)]
-        runs = []
-        for c in chunks:
-            runs += visits._runs(__import__("numpy").array(c, dtype="int64"), gap)
-        assert visits.merge_visits(runs, gap) == want
-
-
 def _write(spark, folder, name, rows, mtime):
     path = os.path.join(folder, name)
     spark.createDataFrame(rows, "remote_addr string, ts timestamp").coalesce(1).write.parquet("file:" + path)
@@ -32,21 +13,42 @@ def _write(spark, folder, name, rows, mtime):
         os.utime(os.path.join(path, f), (mtime, mtime))
 
 
-def test_late_hit_merges_visits(spark, tmp_path):
+@pytest.mark.parametrize("merge_early", ["true", "false"])
+def test_visits_are_emitted_once_when_closed(spark, tmp_path, merge_early):
     src = str(tmp_path / "src")
     os.makedirs(src)
     t0 = dt.datetime(2024, 3, 1, 10, 0, 0)
     s = dt.timedelta(seconds=1)
-    # Made-up hits: two visits 3,000 s apart, then a late hit between them
-    # that joins both, and a gap of exactly 1,800 s that continues a visit.
-    _write(spark, src, "a", [("10.0.0.1", t0), ("10.0.0.1", t0 + 3000 * s), ("10.0.0.2", t0)], 1_000_000)
-    _write(spark, src, "b", [("10.0.0.1", t0 + 1500 * s), ("10.0.0.2", t0 + 1800 * s)], 2_000_000)
-    stream = (spark.readStream.schema("remote_addr string, ts timestamp").option("maxFilesPerTrigger", 1)
-              .parquet(f"file:{src}/*").withWatermark("ts", "73 hours"))
+    later = t0 + dt.timedelta(days=5)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    visits.start_visit_counts(stream, out, ck).awaitTermination()
-    got = sorted((r.remote_addr, r.visit_start, r.visit_end, r.hits) for r in visits.read_visits(spark, out).collect())
-    assert got == [("10.0.0.1", t0, t0 + 3000 * s, 3), ("10.0.0.2", t0, t0 + 1800 * s, 2)]
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    spark.conf.set(setting, merge_early)
+
+    def run():
+        stream = (spark.readStream.schema("remote_addr string, ts timestamp").option("maxFilesPerTrigger", 1)
+                  .parquet(f"file:{src}/*").withWatermark("ts", "73 hours"))
+        visits.start_visit_counts(stream, out, ck).awaitTermination()
+
+    def rows(df):
+        return sorted((r.remote_addr, r.visit_start, r.visit_end, r.hits) for r in df.collect())
+
+    # Made-up hits: two visits 3,000 s apart, then a late hit between them that joins
+    # both; gaps of exactly 1,800 s, which continue a visit, and of 1,801 s, which don't.
+    _write(spark, src, "a", [("10.0.0.1", t0), ("10.0.0.1", t0 + 3000 * s), ("10.0.0.2", t0), ("10.0.0.3", t0)], 1_000_000)
+    run()
+    assert rows(visits.read_visits(spark, out)) == []
+    _write(spark, src, "b", [("10.0.0.1", t0 + 1500 * s), ("10.0.0.2", t0 + 1800 * s), ("10.0.0.3", t0 + 1801 * s)],
+           2_000_000)
+    run()
+    first = [("10.0.0.1", t0, t0 + 3000 * s, 3), ("10.0.0.2", t0, t0 + 1800 * s, 2), ("10.0.0.3", t0, t0, 1),
+             ("10.0.0.3", t0 + 1801 * s, t0 + 1801 * s, 1)]
+    assert rows(visits.read_open_visits(spark, ck)) == first
+    _write(spark, src, "c", [("10.0.0.1", later)], 3_000_000)
+    run()
+    run()
+    spark.conf.unset(setting)
+    assert rows(visits.read_visits(spark, out)) == first
+    assert rows(visits.read_open_visits(spark, ck)) == [("10.0.0.1", later, later, 1)]
 
 
 def test_word_totals_resume_from_checkpoint(spark, tmp_path):
@@ -70,6 +72,7 @@ def test_word_totals_resume_from_checkpoint(spark, tmp_path):
     put("b", [(3, "red\tred"), (4, "")], 2_000_000)
     run()
     run()
+    os.makedirs(os.path.join(out, "totals-999999999999-stopped"))  # as a write that was cut off leaves it
     got = {r.word: r.total for r in words.read_word_totals(spark, out).collect()}
     assert got == {"red": 3, "fish": 2, "blue": 1}
 
@@ -106,6 +109,9 @@ def test_page_views_emitted_once_closed(spark, tmp_path):
     # The March 1 visits closed once the March 5 hit moved the watermark; the March 5 one is open.
     assert before == {("10.0.0.1#1", 1), ("10.0.0.1#1", 2), ("10.0.0.2#3", 1)}
     page_views.flush(spark, out)
+    page_views.flush(spark, out)
+    with pytest.raises(RuntimeError, match="has ended"):
+        page_views.start_page_views(stream, out, ck)
     all_lines = spark.createDataFrame(first + second, schema)
     assert rows_of(page_views.read_page_views(spark, out)) == rows_of(build_page_views(hits_from_log(all_lines)))
 
@@ -141,7 +147,7 @@ def test_window_counts_and_stream_parse(spark, tmp_path):
     logs.start_windowed_visitor_counts(logs.parsed_page_hit_stream(stream()), out, ck, "1 minute") \
         .awaitTermination()
     got = sorted((r.window_start.strftime("%H:%M"), r.hits, r.visitors)
-                 for r in logs.read_window_counts(spark, out).collect())
+                 for r in logs.read_window_counts(spark, out, ck).collect())
     assert got == [("10:00", 3, 3)]
 
     out2, ck2 = str(tmp_path / "hits"), str(tmp_path / "hitsck")
