@@ -28,6 +28,8 @@ from hitcount.session import checkpoint_root
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 CELL_ROWS = 2048
+#: Parts into which the fingerprints of a component are dealt when they get its id.
+COMPONENT_PARTS = 32
 _SEED = 42
 _LOW_BITS = 0x5555555555555555
 
@@ -136,10 +138,17 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     checkpoint_root(docs.sparkSession)
     own = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     distinct = own.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
-    linked = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp")
-    named = distinct.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return own.join(named.join(least, "component").select("fp", "component", "component_id"), "fp")
+    linked = distinct.join(connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp"), "fp")
+    # One component may hold a large share of all fingerprints, so each is dealt into parts.
+    least = (linked.groupBy("component").agg(F.min("least").alias("component_id"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COMPONENT_PARTS - 1)))))
+    named = (linked.withColumn("part", F.pmod(F.xxhash64("fp"), F.lit(COMPONENT_PARTS)).cast("int"))
+             .join(least, ["component", "part"]).select("fp", "component", "component_id"))
+    alone = F.col("component").isNull()
+    every = distinct.join(named, "fp", "left").select(
+        "fp", F.coalesce("component", "fp").alias("component"),
+        F.when(alone, F.col("least")).otherwise(F.col("component_id")).alias("component_id"))
+    return own.join(every, "fp")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
