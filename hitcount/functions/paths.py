@@ -45,6 +45,12 @@ def referrer_host(referal: Column | str) -> Column:
     return F.when(ref.contains("://") & (host != ""), host)
 
 
+def outside_host(referal: Column | str) -> Column:
+    """``referrer_host``, or null where the referrer is the site itself."""
+    host = referrer_host(referal)
+    return F.when(host != SITE_HOST, host)
+
+
 def query_param(target: Column | str, name: str) -> Column:
     """Raw value of the first query parameter called exactly ``name``, or null.
 

@@ -16,8 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitcount.plans import (approx, bots, core, geo, history, ingest, navigation, text, traffic,
-                            visits)
+from hitcount.plans import (approx, bots, conversions, core, enriched, geo, history, ingest, navigation, text,
+                            traffic, visits)
 from hitcount.session import build_session
 from hitcount.sources.storage import write_atomically
 
@@ -38,6 +38,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "click-paths": visits.click_paths,
     "funnel": visits.funnel,
     "page-rank": navigation.navigation_rank,
+    "related-pages": navigation.related_pages,
+    "credited-orders": conversions.credited_orders,
+    "enriched-page-views": enriched.enriched_page_views,
     "daily-traffic": traffic.traffic_by_day,
     "hourly-traffic": traffic.page_views_visitors_by_hour,
     "top-pages": traffic.most_viewed_pages,

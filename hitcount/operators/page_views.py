@@ -125,6 +125,13 @@ def incomplete_page_views(df: DataFrame) -> DataFrame:
               .where(F.col("missing_fields") != ""))
 
 
+def is_time_text(name: str) -> Column:
+    """Whether a text is a real calendar time written exactly yyyy-MM-dd HH:mm:ss; false for null."""
+    well_written = F.col(name).rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    real = F.try_to_timestamp(F.col(name), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return F.coalesce(well_written & real, F.lit(False))
+
+
 def page_view_problems(df: DataFrame) -> Column:
     """Failed checks of a stored page view, joined by ',' ('' when it passes).
 
@@ -134,9 +141,7 @@ def page_view_problems(df: DataFrame) -> Column:
     """
     checks = [F.when(F.col(f).isNull(), F.lit(f"null:{f}")) for f in PAGE_VIEW_FIELDS]
     checks.append(F.when(F.col("step") < 1, F.lit("step")))
-    well_written = F.col("timestr").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
-    real = F.try_to_timestamp(F.col("timestr"), F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    checks.append(F.when(F.col("timestr").isNotNull() & ~(well_written & real), F.lit("timestr")))
+    checks.append(F.when(F.col("timestr").isNotNull() & ~is_time_text("timestr"), F.lit("timestr")))
     checks.append(F.when(F.col("staylong").isNotNull()
                          & ~((F.col("staylong") == "-") | F.col("staylong").rlike(r"^[0-9]+\z")),
                          F.lit("staylong")))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitcount.functions.words import words
+from hitcount.functions.words import WORD_SEPARATORS, words
+
+_SEPARATORS = re.compile(WORD_SEPARATORS.encode())
 
 
 def explode_words(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -48,3 +53,33 @@ def document_frequency(df: DataFrame, text: str = "line", document: str = "path"
         F.sum("total").alias("total"))
     return stats.select("word", "files", "total",
                         F.ln(n_docs / F.col("files")).alias("idf"))
+
+
+def word_places(line: bytes | None) -> list[dict]:
+    """Every word of a line with the position of its first byte."""
+    places, at = [], 0
+    for gap in [*(m.span() for m in _SEPARATORS.finditer(line or b"")), (len(line or b""), None)]:
+        if gap[0] > at:
+            places.append({"word": line[at:gap[0]], "at": at})
+        at = gap[1]
+    return places
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Where each word stands: (``word``, ``path``, ``offsets``), one row per word and file.
+
+    ``lines`` has ``path``, ``line`` and ``byte_offset``, the position of the line's first
+    byte in its file. ``offsets`` lists the first byte of every occurrence in ascending
+    order; lines stored twice count twice. Null lines have no words. A row grows with
+    the occurrences in one file only.
+
+    Built-in functions find words but not their positions, so lines are cut in
+    Arrow batches.
+    """
+    @F.pandas_udf("array<struct<word:binary,at:long>>")
+    def places(batch: pd.Series) -> pd.Series:
+        return pd.Series([word_places(line) for line in batch], dtype=object)
+
+    found = lines.select("path", "byte_offset", F.explode(places(F.col("line").cast("binary"))).alias("place"))
+    return (found.groupBy(F.col("place.word").cast("string").alias("word"), "path")
+            .agg(F.array_sort(F.collect_list(F.col("byte_offset") + F.col("place.at"))).alias("offsets")))

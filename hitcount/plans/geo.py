@@ -16,7 +16,7 @@ from hitcount.plans.inputs import PAGE_HITS_SQL
 from hitcount.plans.traffic import BOT_SQL
 from hitcount.sources import tables
 
-_IP_NUMBER_SQL = """CASE WHEN regexp_full_match(remote_addr, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+IP_NUMBER_SQL = """CASE WHEN regexp_full_match(remote_addr, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
   AND list_bool_and(list_transform(string_split(remote_addr, '.'), lambda x: CAST(x AS INTEGER) <= 255))
   THEN CAST(string_split(remote_addr, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(remote_addr, '.')[2] AS BIGINT) * 65536
      + CAST(string_split(remote_addr, '.')[3] AS BIGINT) * 256 + CAST(string_split(remote_addr, '.')[4] AS BIGINT) END"""
@@ -42,7 +42,7 @@ def located_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GEOLOCATE_VISITORS_SQL = f"""
-WITH a AS (SELECT remote_addr, count(*) AS hits, {_IP_NUMBER_SQL} AS ip
+WITH a AS (SELECT remote_addr, count(*) AS hits, {IP_NUMBER_SQL} AS ip
            FROM ({PARSED_HITS_SQL}) GROUP BY remote_addr),
 m AS (SELECT remote_addr, min(range_id) AS range_id FROM a JOIN ip_ranges r ON a.ip BETWEEN r.ip_from AND r.ip_to
       GROUP BY remote_addr)
@@ -61,7 +61,7 @@ def traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAFFIC_BY_COUNTRY_SQL = f"""
-WITH a AS (SELECT remote_addr, count(*) AS pv, {_IP_NUMBER_SQL} AS ip FROM ({PAGE_HITS_SQL}) GROUP BY remote_addr),
+WITH a AS (SELECT remote_addr, count(*) AS pv, {IP_NUMBER_SQL} AS ip FROM ({PAGE_HITS_SQL}) GROUP BY remote_addr),
 m AS (SELECT remote_addr, min(range_id) AS range_id FROM a JOIN ip_ranges r ON a.ip BETWEEN r.ip_from AND r.ip_to
       GROUP BY remote_addr)
 SELECT coalesce(r.country_code, 'unknown') AS country, CAST(sum(a.pv) AS BIGINT) AS page_views,
@@ -82,7 +82,7 @@ def bot_traffic_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BOT_TRAFFIC_BY_COUNTRY_SQL = f"""
 WITH p AS (SELECT remote_addr, CAST(ts AS DATE) AS day, {BOT_SQL} AS bot FROM ({PAGE_HITS_SQL})),
-a AS (SELECT DISTINCT remote_addr, {_IP_NUMBER_SQL} AS ip FROM p),
+a AS (SELECT DISTINCT remote_addr, {IP_NUMBER_SQL} AS ip FROM p),
 m AS (SELECT remote_addr, min(country_code) AS country FROM a JOIN ip_ranges r ON a.ip BETWEEN r.ip_from AND r.ip_to
       GROUP BY remote_addr)
 SELECT day, coalesce(country, 'unknown') AS country, count(*) FILTER (WHERE bot) AS bot_page_views,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hitcount.functions.paths import url_path
 from hitcount.functions.times import utc_date
 from hitcount.operators.page_views import validate_page_views
+from hitcount.operators.pseudonyms import pseudonymize_page_views
+from hitcount.operators.repair import repair_page_views, usual_addresses
 from hitcount.plans import core, inputs
 from hitcount.plans.inputs import PAGE_HITS_SQL, PAGE_VIEWS_SQL
 from hitcount.schemas import PAGE_VIEW_FIELDS
@@ -88,11 +90,7 @@ def history_visits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("timestr", "step").alias("in_time"), F.max_by("timestr", "step").alias("out_time"),
         F.min_by("request", "step").alias("in_page"), F.max_by("request", "step").alias("out_page"),
         F.count(F.lit(1)).alias("page_visits"))
-    addr_counts = h.where(F.col("remote_addr").isNotNull()) \
-                   .groupBy("session", "remote_addr").agg(F.count(F.lit(1)).alias("n"))
-    addr = addr_counts.groupBy("session").agg(
-        F.min_by("remote_addr", F.struct(-F.col("n"), F.col("remote_addr"))).alias("remote_addr"))
-    return steps.join(addr, "session", "left").select(
+    return steps.join(usual_addresses(h), "session", "left").select(
         "session", "remote_addr", "first_step", "last_step", "in_time", "out_time",
         "in_page", "out_page", "page_visits")
 
@@ -209,3 +207,42 @@ SELECT coalesce(f.remote_addr, m.remote_addr) AS remote_addr, f.remote_addr IS N
        m.remote_addr IS NOT NULL AS in_march
 FROM f FULL JOIN m ON f.remote_addr = m.remote_addr
 """
+
+
+#: Stands in for a secret key, to see what a copy looks like. Give copies that leave the house a key of their own.
+EXAMPLE_KEY = b"example-key"
+
+
+def pseudonymized_history(spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:
+    """Old and new page views without addresses and query strings, written as a table of their own."""
+    merged = merge_page_views(tables.page_view_history(spark, data_dir), core.page_views(spark, data_dir))
+    path = scratch_path(spark, "pseudonymized-page-views")
+    storage.write_atomically(pseudonymize_page_views(merged, key), path)
+    return spark.read.parquet(path)
+
+
+def repaired_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored history; write repaired rows and those without a valid time; return the repaired ones."""
+    repaired, unusable = repair_page_views(tables.page_view_history(spark, data_dir))
+    base = scratch_path(spark, "history-repair")
+    storage.write_page_views(repaired, f"{base}/repaired")
+    storage.write_atomically(unusable, f"{base}/quarantine")
+    return storage.read_page_views(spark, f"{base}/repaired")
+
+
+REPAIRED_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM page_view_history
+           WHERE regexp_full_match(timestr, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime(timestr, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+a AS (SELECT session, remote_addr, row_number() OVER (PARTITION BY session ORDER BY count(*) DESC, remote_addr) AS r
+      FROM d WHERE remote_addr IS NOT NULL GROUP BY session, remote_addr),
+o AS (SELECT *, row_number() OVER w AS place, lead(timestr) OVER w AS next_time FROM d
+      WINDOW w AS (PARTITION BY session ORDER BY timestr, step < 1, step, remote_addr NULLS LAST, request NULLS LAST,
+                   staylong NULLS LAST, referal NULLS LAST, useragent NULLS LAST, bytes_send NULLS LAST, status NULLS LAST))
+SELECT o.session, coalesce(o.remote_addr, a.remote_addr, '-') AS remote_addr, timestr, coalesce(request, '-') AS request,
+       CAST(place AS INTEGER) AS step,
+       coalesce(CAST(date_diff('second', CAST(timestr AS TIMESTAMP), CAST(next_time AS TIMESTAMP)) AS VARCHAR), '-') AS staylong,
+       coalesce(referal, '-') AS referal, coalesce(useragent, '-') AS useragent,
+       coalesce(bytes_send, '-') AS bytes_send, coalesce(status, '-') AS status
+FROM o LEFT JOIN a ON a.session = o.session AND a.r = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitcount.operators.words import document_frequency, explode_words, top_words, word_count
+from hitcount.operators.words import document_frequency, explode_words, top_words, word_count, word_index
 from hitcount.session import scratch_path
 from hitcount.sources import storage, tables
 
@@ -71,3 +71,10 @@ def approximate_distinct_words(spark: SparkSession, data_dir: str, rsd: float =
     w = explode_words(tables.text_lines(spark, data_dir), "line")
     return w.agg(F.approx_count_distinct("word", rsd).alias("distinct_words"),
                  F.count(F.lit(1)).alias("words"))
+
+
+def stored_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of where every word stands in every file, written to a new folder and read back."""
+    path = scratch_path(spark, "word-index")
+    storage.write_atomically(word_index(tables.text_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)

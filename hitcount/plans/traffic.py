@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitcount.functions.agents import browser_family, is_bot_agent, os_family
-from hitcount.functions.paths import (SITE_HOST, SITE_ORIGIN, form_decode, is_static_path,
-                                      query_param, referrer_host, url_path)
+from hitcount.functions.paths import (SITE_ORIGIN, form_decode, is_static_path, outside_host, query_param,
+                                      url_path)
 from hitcount.functions.times import utc_date, utc_hour_of_day, utc_hour_start
 from hitcount.plans import inputs
 from hitcount.plans.ingest import PARSED_HITS_SQL
@@ -19,6 +19,9 @@ BOT_SQL = ("(useragent = '-' OR lower(useragent) LIKE '%bot%' OR lower(useragent
             "OR lower(useragent) LIKE '%crawl%' OR lower(useragent) LIKE '%curl/%' "
             "OR lower(useragent) LIKE '%python-requests%' OR lower(useragent) LIKE '%go-http-client%' "
             "OR lower(useragent) LIKE '%feedfetcher%')")
+# Host of the site that a hit was referred from; null for the site itself and where there is none.
+OUTSIDE_HOST_SQL = r"""nullif(nullif(CASE WHEN strpos(referal, '://') > 0 THEN
+  lower(regexp_extract(substr(referal, strpos(referal, '://') + 3), '^([^/?#:]*)', 1)) END, ''), 'www.shop.example')"""
 
 
 def _bytes0() -> F.Column:
@@ -97,8 +100,7 @@ ORDER BY page_views DESC, path LIMIT 20
 def referrer_hosts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Ranks 1..k of outside referrer hosts by page views sent, with distinct visitors."""
     p = inputs.page_hit_rows(spark, data_dir).where(F.col("referal") != "-")
-    p = p.select(referrer_host("referal").alias("host"), "remote_addr") \
-         .where(F.col("host").isNotNull() & (F.col("host") != SITE_HOST))
+    p = p.select(outside_host("referal").alias("host"), "remote_addr").where(F.col("host").isNotNull())
     agg = p.groupBy("host").agg(F.count(F.lit(1)).alias("page_views"),
                                 F.count_distinct("remote_addr").alias("visitors"))
     return ranked(agg, [F.col("page_views").desc(), F.col("host").asc()], k)

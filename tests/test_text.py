@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from hitcount.operators.words import word_count
+from hitcount.operators.words import word_count, word_index
 from hitcount.plans import approx, core, text
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -79,3 +81,23 @@ def test_approximate_visitors(spark, small_dir):
              .agg(F.count_distinct("remote_addr").alias("n")).collect()}
     for r in approx.approximate_visitors_per_day(spark, small_dir).collect():
         assert abs(r.visitors - exact[r.day]) <= 0.05 * exact[r.day]
+
+
+def test_word_index(spark):
+    rows = [("f", 0, " été  a\r"), ("f", 12, "a\ta"), ("f", 12, "a\ta"), ("g", 5, "a"), ("g", 7, ""), ("g", 8, None)]
+    got = word_index(spark.createDataFrame(rows, "path string, byte_offset long, line string"))
+    assert rows_of(got) == [("a", "f", [8, 12, 12, 14, 14]), ("a", "g", [5]), ("été", "f", [1])]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_word_index_finds_every_word_where_it_stands(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    index = text.stored_word_index(spark, d)
+    assert rows_of(index.selectExpr("path", "word", "cast(size(offsets) as long)")) == rows_of(text.word_totals_per_file(spark, d))
+    found = {(r.path, at, r.word) for r in index.collect() for at in r.offsets}
+    for r in spark.read.parquet(f"{d}/text_lines.parquet").collect():
+        line = r.line.encode()
+        at = 0
+        for word in re.split(rb"[ \t\n\r\f]", line):
+            assert not word or (r.path, r.byte_offset + at, word.decode()) in found
+            at += len(word) + 1
