@@ -30,6 +30,8 @@ MAX_BITS = 3
 CELL_ROWS = 2048
 #: Parts into which the fingerprints of a component are dealt when they get its id.
 COMPONENT_PARTS = 32
+#: A fingerprint of more than one in so many rows is common. There can't be as many common ones as this number.
+COMMON_SHARE = 1000
 _SEED = 42
 _LOW_BITS = 0x5555555555555555
 
@@ -137,7 +139,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     """(``doc_id``, ``fp``, ``component``, ``component_id``) of every row; ``component`` is a fingerprint."""
     checkpoint_root(docs.sparkSession)
     own = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = own.groupBy("fp").agg(F.min("doc_id").alias("least")).checkpoint()
+    distinct = own.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).checkpoint()
     linked = distinct.join(connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp"), "fp")
     # One component may hold a large share of all fingerprints, so each is dealt into parts.
     least = (linked.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -147,8 +149,11 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     alone = F.col("component").isNull()
     every = distinct.join(named, "fp", "left").select(
         "fp", F.coalesce("component", "fp").alias("component"),
-        F.when(alone, F.col("least")).otherwise(F.col("component_id")).alias("component_id"))
-    return own.join(every, "fp")
+        F.when(alone, F.col("least")).otherwise(F.col("component_id")).alias("component_id"), "n").checkpoint()
+    # Exact copies share a fingerprint, so common ones are looked up where their rows lie, not shuffled to one task.
+    is_common = F.col("n") > own.count() / COMMON_SHARE
+    common, rare = F.broadcast(every.where(is_common).drop("n")), every.where(~is_common).drop("n")
+    return own.join(common, "fp").unionByName(own.join(common.select("fp"), "fp", "left_anti").join(rare, "fp"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
