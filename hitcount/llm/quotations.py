@@ -1,14 +1,15 @@
 """Rebuild conversations from messages that quote each other.
 
 Replies quote what they answer in lines that begin with ``>``, one more for each
-level. The quoted passages are hashed and joined to the message that first said
-the same in its own words. Following these links from reply to original gives
-each message its conversation and its place in it, and the quotes can go.
+level. The quoted passages are hashed and joined to the latest earlier message that
+said the same in its own words, in reply to the same. Following these links from
+reply to original gives each message its conversation and its place in it, and the
+quotes can go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitcount.session import checkpoint_root
@@ -24,34 +25,63 @@ def quoted_lines(text: Column) -> Column:
 
 
 def _passages(lines: Column, level: Column) -> Column:
-    """What one level says, normalised: all its lines as one passage, and each line alone."""
-    own = F.transform(F.filter(lines, lambda x: x["level"] == level),
-                      lambda x: F.trim(F.regexp_replace(F.lower(x["line"]), r"\s+", " ")))
-    own = F.filter(own, lambda x: x != "")
-    return F.filter(F.array_distinct(F.concat(F.array(F.array_join(own, " ")), own)), lambda x: x != "")
+    """What one level says: all its lines as one passage, and each line alone."""
+    own = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"])
+    return F.array_distinct(F.concat(F.array(F.array_join(own, " ")), own))
 
 
 def _with_passages(messages: DataFrame) -> DataFrame:
-    """One row for each message, level and passage: ``message``, ``level``, ``hash``, ``weight``."""
+    """One or two rows for each message, level and passage: ``message``, ``level``, ``passage``, ``weight``, ``key``, ``nested``.
+
+    ``key`` is a hash of the passage alone, and where the next level is there too, in a
+    second row with ``nested``, of the passage with all that it quotes itself.
+    """
+    normalised = F.transform("lines", lambda x: F.struct(
+        x["level"].alias("level"), F.trim(F.regexp_replace(F.lower(x["line"]), r"\s+", " ")).alias("line")))
     levels = F.array_distinct(F.transform("lines", lambda x: x["level"]))
-    return (messages.select("message", "lines", F.explode(levels).alias("level"))
-            .select("message", "level", F.explode(_passages(F.col("lines"), F.col("level"))).alias("passage"))
-            .select("message", "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("weight")))
+    quoted = _passages(F.col("lines"), F.col("level") + 1)[0]
+    keys = F.array(F.struct(F.xxhash64("text").alias("key"), F.lit(False).alias("nested")),
+                   F.struct(F.when(F.col("quoted") != "", F.xxhash64("text", "quoted")).alias("key"), F.lit(True).alias("nested")))
+    return (messages.select("message", F.filter(normalised, lambda x: x["line"] != "").alias("lines"))
+            .select("message", "lines", F.explode(levels).alias("level"))
+            .select("message", "level", quoted.alias("quoted"), F.explode(_passages(F.col("lines"), F.col("level"))).alias("text"))
+            .where("text != ''")
+            .select("message", "level", F.xxhash64("text").alias("passage"), F.length("text").alias("weight"), F.inline(keys))
+            .where("key is not null"))
+
+
+def _latest_originals(passages: DataFrame) -> DataFrame:
+    """Add ``parent`` to quoted passages: the latest earlier message whose own words have the same ``key``.
+
+    Rows are dealt by ranges of key and message, so a common passage spreads over many
+    parts. Only the lowest key of a part can go back to earlier parts, so what these
+    hand on is at most one row for each part.
+    """
+    dealt = (passages.withColumn("original", F.when(F.col("level") == 0, F.col("message")))
+             .repartitionByRange("key", "message").withColumn("part", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("key", "part").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (dealt.groupBy("key", "part").agg(F.max("original").alias("latest"))
+                 .select("key", "part", F.max("latest").over(parts_before).alias("before")).where("before is not null"))
+    return (dealt.withColumn("near", F.max("original").over(earlier)).where("level > 0")
+            .join(F.broadcast(handed_on), ["key", "part"], "left")
+            .withColumn("parent", F.coalesce("near", "before")).where("parent is not null"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Return (``message``, ``parent``) for every message with a quote from an earlier one.
 
     ``messages`` has ``message`` (BIGINT, rising with time) and ``lines`` as from
-    ``quoted_lines``. The first message with a passage stands for later ones that say
-    the same, so a common passage gives one link for each quote. Of several
-    candidates the outermost quote level decides, then the length of the quotes, then
-    the later message.
+    ``quoted_lines``. Where several messages say the same, a quoted passage belongs to
+    one that also quoted what the passage is quoted with, and among these, or if there
+    is none, to the latest before the reply. If the passages of a message lead to several
+    originals, the outermost quote level decides, then the length of the quotes, then the
+    later message.
     """
-    passages = _with_passages(messages).checkpoint()
-    originals = passages.where("level = 0").groupBy("hash").agg(F.min("message").alias("parent"))
-    votes = (passages.where("level > 0").join(originals, "hash").where("parent < message")
-             .groupBy("message", "level", "parent").agg(F.sum("weight").alias("weight")))
+    found = _latest_originals(_with_passages(messages)).select("message", "level", "passage", "weight", "nested", "parent")
+    votes = (found.repartition("message").groupBy("message", "level", "passage")
+             .agg(F.max("weight").alias("weight"), F.max(F.struct("nested", "parent")).alias("of"))
+             .groupBy("message", "level", F.col("of.parent").alias("parent")).agg(F.sum("weight").alias("weight")))
     return votes.groupBy("message").agg(
         F.max(F.struct(-F.col("level"), "weight", "parent")).alias("best")).select("message", "best.parent")
 

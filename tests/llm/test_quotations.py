@@ -38,3 +38,29 @@ def test_long_threads_repeated_rows_and_missing_ids(spark):
     assert found[1:] == sorted([(0, i, i, i - 1 if i else None, "a", f"m{i}") for i in range(40)]
                                + [(0, 5, 5, 4, "a", "m5")], key=lambda r: r[:3])
     assert rebuilt(spark, []) == []
+
+
+def test_equal_messages_in_two_conversations(spark):
+    """The messages are made up for the test."""
+    found = rebuilt(spark, [
+        (1000, "a", "Hi"), (1001, "b", "> Hi\nA"), (2000, "a", "Hi"), (2001, "b", "> Hi\nB"), (2002, "a", ">> Hi\n> B\nC"),
+        (3000, "a", "Tea?"), (3001, "a", "Cake?"), (3002, "b", "> Tea?\nYes"), (3003, "b", "> Cake?\nYes"),
+        (3004, "a", ">> Tea?\n> Yes\nHere"), (3005, "a", ">> Cake?\n> Yes\nThere")])  # told apart by the inner quote
+    assert [r[:4] for r in found] == [
+        (1000, 0, 1000, None), (1000, 1, 1001, 1000), (2000, 0, 2000, None), (2000, 1, 2001, 2000), (2000, 2, 2002, 2001),
+        (3000, 0, 3000, None), (3000, 1, 3002, 3000), (3000, 2, 3004, 3002),
+        (3001, 0, 3001, None), (3001, 1, 3003, 3001), (3001, 2, 3005, 3003)]
+
+
+def test_common_message_over_many_parts(spark):
+    """A passage that most messages say is dealt over all parts, and each reply still finds the latest one before it."""
+    pairs = [m for i in range(0, 4000, 2) for m in ((i, "a", "Hi"), (i + 1, "b", f"> Hi\nanswer {i}"))]
+    late = [(5000 + i, "c", f"> Hi\nlate {i}") for i in range(3000)]
+    found = rebuilt(spark, pairs + late)
+    assert {m: parent for _, _, m, parent, _, _ in found} == (
+        {i: None if i % 2 == 0 else i - 1 for i in range(4000)} | {5000 + i: 3998 for i in range(3000)})
+
+
+def test_blank_quotes_link_nothing(spark):
+    """The messages are made up for the test."""
+    assert [r[3] for r in rebuilt(spark, [(1, "a", ""), (2, "a", "\n> "), (3, "b", ">\n>> \nHello")])] == [None] * 3
