@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hitcount.functions.agents import is_bot_agent
 from hitcount.functions.paths import is_static_path, url_path
 from hitcount.plans import inputs
-from hitcount.session import scratch_path
+from hitcount.session import checkpoint_root, scratch_path
 from hitcount.sources import tables
 
 CURRENT_VISITOR_VERDICTS_SQL = """
@@ -68,12 +68,15 @@ def visitor_features(hits: DataFrame) -> DataFrame:
     and variation of gaps between hits, activity hours, night share).  All
     are partial aggregates, so a very busy address costs no more than others.
     """
-    # Gaps are measured within five minutes of an address, so the window partitions
-    # stay small even for an address that owns a large share of all hits.
-    w = Window.partitionBy("remote_addr", F.floor(F.col("_us") / F.lit(300_000_000))).orderBy("_us", "hit_id")
+    # Hits are put in order within five minutes of an address, so the window partitions
+    # stay small even for an address that owns a large share of all hits. The gaps from
+    # one such bucket to the next come from a summary with one row for each.
+    w = Window.partitionBy("remote_addr", "_bucket").orderBy("_us", "hit_id")
+    buckets = Window.partitionBy("remote_addr").orderBy("_bucket")
     h = hits.select(
         "remote_addr", "hit_id",
         F.unix_micros("ts").alias("_us"),
+        F.floor(F.unix_micros("ts") / F.lit(300_000_000)).alias("_bucket"),
         F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("_hour"),
         is_static_path("target").cast("int").alias("_static"),
         is_bot_agent("useragent").cast("int").alias("_bot"),
@@ -86,9 +89,14 @@ def visitor_features(hits: DataFrame) -> DataFrame:
         F.col("bytes_send").isNull().cast("int").alias("_nobytes"),
         (F.pmod(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.lit(24)) < 6).cast("int").alias("_night"),
         F.size(F.split(url_path("target"), "/")).alias("_depth"))
-    h = h.withColumn("_gap", (F.col("_us") - F.lag("_us").over(w)) / F.lit(1e6))
-    agg = h.groupBy("remote_addr").agg(
-        F.count(F.lit(1)).alias("hits"),
+    checkpoint_root(hits.sparkSession)
+    h = h.withColumns({"_hit": F.lit(1), "_gap": (F.col("_us") - F.lag("_us").over(w)) / F.lit(1e6)}).checkpoint()
+    between = (h.groupBy("remote_addr", "_bucket").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+               .select("remote_addr", ((F.col("_first") - F.lag("_last").over(buckets)) / F.lit(1e6)).alias("_gap"))
+               .where("_gap is not null"))
+    # Rows of ``between`` have nothing but a gap, and the aggregates skip nulls.
+    agg = h.unionByName(between, allowMissingColumns=True).groupBy("remote_addr").agg(
+        F.count("_hit").alias("hits"),
         F.avg("_static").alias("static_share"),
         F.avg("_bot").alias("bot_agent_share"),
         F.approx_count_distinct("useragent").alias("agent_count"),

@@ -74,3 +74,16 @@ def test_bot_scores(spark, data_root):
     again = bots.score_visitors(model, bots.visitor_features(inputs.hits(spark, d)))
     assert again.count() == len(rows)
     assert spark.read.parquet(f"{out.model_path}/metrics").first().heldout_auc == out.heldout_auc
+
+
+def test_gaps_of_any_length_count(spark):
+    """Regular calls every ten minutes, and a pair of hits on either side of a five-minute edge; made up for the test."""
+    times = [("10.0.0.1", 600 * i) for i in range(12)] + [("10.0.0.2", t) for t in (299, 301, 305, 4000)]
+    hits = spark.createDataFrame([(a, i, t) for i, (a, t) in enumerate(times)], "remote_addr string, hit_id long, s long").select(
+        "remote_addr", "hit_id", F.timestamp_seconds("s").alias("ts"), F.lit("/a").alias("target"), F.lit("x").alias("useragent"),
+        F.lit(200).alias("status"), F.lit("-").alias("referal"), F.lit("GET").alias("method"), F.lit(1).alias("bytes_send"))
+    found = {r.remote_addr: r for r in bots.visitor_features(hits).collect()}
+    gaps = np.array([2, 4, 3695])
+    assert np.allclose([found["10.0.0.1"][c] for c in ("log_hits", "mean_gap_log", "gap_cv")], [np.log1p(12), np.log1p(600), 0])
+    assert np.allclose([found["10.0.0.2"][c] for c in ("log_hits", "mean_gap_log", "gap_cv")],
+                       [np.log1p(4), np.log1p(gaps.mean()), gaps.std() / gaps.mean()])
