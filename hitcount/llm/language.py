@@ -18,10 +18,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitcount.llm.samples import draw_rows
+from hitcount.llm.samples import draw_from_groups
 
-#: Most documents that the network is fitted on, and most words of each.
+#: Documents that the network is fitted on, by each language's share of all.
 TRAINING_DOCS = 4000
+#: A rarer language still gets so many documents, or all it has.
+LANGUAGE_DOCS = 100
 UNITS = 8
 UNKNOWN = "und"
 #: Longer words are read in pieces of so many bytes.
@@ -196,18 +198,18 @@ class ByteTagger:
 
 def fit_tagger(docs: DataFrame, among: Column, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                training_docs: int = TRAINING_DOCS, words_per_doc: int = 100) -> ByteTagger:
-    """Fit a network on at most ``training_docs`` rows of ``docs`` where ``among`` holds.
+    """Fit a network on about ``training_docs`` rows of ``docs`` where ``among`` holds.
 
-    Rows without id, text or language are left out. Of each text up to ``words_per_doc``
+    Every language among these rows is learned, however rare: each has at least
+    ``LANGUAGE_DOCS`` documents in the draw, or all of its own. Rows without id, text or language are left out. Of each text up to ``words_per_doc``
     words are drawn. Without any row the network knows no language and answers
     ``und``.
     """
-    labelled = docs.where(among & F.col(lang_col).isNotNull())
-    drawn = draw_rows(labelled.select(F.col(id_col).alias("id")).dropna(), "id", training_docs)
-    rows = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .dropna().join(F.broadcast(drawn.distinct()), "id").dropDuplicates(["id"])
+    labelled = (docs.where(among).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+                .dropna())
+    rows = (draw_from_groups(labelled, "id", "lang", training_docs, LANGUAGE_DOCS).dropDuplicates(["id", "lang"])
             .select("id", "lang", F.slice(F.shuffle(F.split("text", r"\s+"), F.lit(7)), 1, words_per_doc).alias("words"))
-            .orderBy("id").toPandas())
+            .orderBy("id", "lang").toPandas())
     languages = sorted(rows["lang"].unique())
     words, targets = [], []
     for lang, own in zip(rows["lang"], rows["words"]):

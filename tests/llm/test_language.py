@@ -62,3 +62,12 @@ def test_without_training_rows(spark):
     tagger = lg.fit_tagger(docs, among=F.lit(True))
     assert [(r.lang_pred, r.score) for r in lg.identify_language(docs, tagger).collect()] == [("und", 0.0)]
     assert lg.identify_language(docs.limit(0), tagger).collect() == []
+
+
+def test_rare_language_is_learned(spark):
+    """Eight texts in one language among 3000 in others, of which 60 would do."""
+    rows = [(i, text_in("cc" if i % 375 == 9 else ("aa", "bb")[i % 2], i), "cc" if i % 375 == 9 else ("aa", "bb")[i % 2])
+            for i in range(3000)]
+    tagger = lg.fit_tagger(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), training_docs=60)
+    assert tagger.languages == ["aa", "bb", "cc"]
+    assert tagger.pool([text_in("cc", 5000)])[0][0] == "cc"
