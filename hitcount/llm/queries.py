@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitcount.llm import (decontamination, language, near_duplicates, packing, quality, sharding, toxicity,
-                          url_filters, warc)
+from hitcount.llm import (decontamination, language, near_duplicates, packing, personal_data, quality, sharding,
+                          token_alignment, toxicity, url_filters, warc)
+from hitcount.llm.personal_patterns import KINDS
 from hitcount.session import scratch_path
 
 #: Toxicity categories in the order of the chain, as SQL conditions on ``labels``.
@@ -80,3 +81,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in training sequences of at most 4096 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return token_alignment.align_tokens(_table(spark, data_dir, "documents"))
+
+
+def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    docs = _table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    sure = F.filter("spans", lambda s: s.by_pattern)
+    return found.select(
+        "doc_id", *(F.size(F.filter(sure, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
