@@ -5,7 +5,8 @@ already. The others are dealt into groups, and each group is packed by a groupin
 genetic algorithm: a child takes whole well-filled bins from one parent, drops the
 other parent's bins that hold the same pieces, and puts the displaced pieces back
 by best fit. Every group evolves on several islands, which pass their best packing
-on to the next island between epochs.
+on to the next island between epochs. What lies in the emptiest sequences of all groups
+is then packed anew in fewer groups, until one is left.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 from zlib import crc32
 
 import numpy as np
@@ -33,12 +34,23 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 CHILDREN = 12
+#: Small groups get more children, until so many pieces have been dealt in all.
+DEALT_PIECES = 36_000
+#: Share of a group's sequences, the emptiest ones, that are packed again together with those of other groups.
+SPARE = 0.1
 _KNOWN_WORDS = 1_200_000
+#: Displaced pieces, the longest ones, that are tried together with another one.
+_PAIRS = 3
 #: Byte-level vocabularies spell bytes that aren't printable in Latin-1 as the letters from U+0100 on, in their order.
 _BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
+def _ends_in_letter(text: str) -> bool:
+    """Whether the tokenizer sees a letter at the end; it normalizes first, which can leave a combining mark there."""
+    return normalize("NFC", text).lower()[-1:].isalpha()
+
+
 class WordTokens(dict):
     """Token ids of words, as little-endian 32-bit bytes; words without white space never share a token.
 
@@ -65,7 +77,7 @@ class WordTokens(dict):
         if len(self) >= _KNOWN_WORDS:
             self.clear()
         text = word.decode()
-        if word[-1:] in b".," and text[-2:-1].isalpha():  # punctuation after a letter is a token of its own
+        if word[-1:] in b".," and _ends_in_letter(text[:-1]):  # punctuation after a letter is a token of its own
             out = self[word[:-1]] + self[word[-1:]]
         elif text.isalpha() and text == text.lower() and is_normalized("NFC", text):  # as the tokenizer would leave it
             spelled = word.decode("latin-1").translate(_BYTE_LETTERS)
@@ -134,6 +146,34 @@ class Packing:
                 insort(open_bins, (self.room[k], k))
         return self
 
+    def swap_in(self, pieces: list[int]) -> list[int]:
+        """Put a piece in the place of one or two shorter ones, or two in the place of one, where a bin gets fuller.
+
+        Returns the pieces left over, which are easier to place.
+        """
+        n, left = self.lengths, sorted(pieces, key=lambda i: -self.lengths[i])
+        for b, own in enumerate(self.bins):
+            room, best = self.room[b], (0, None, None)
+            if not room or not left:
+                continue
+            sizes = [-n[i] for i in left]
+            outs = [(i,) for i in own] + [(i, j) for k, i in enumerate(own) for j in own[:k]][:6]
+            for out in outs:
+                least = sum(n[i] for i in out)
+                at = bisect_left(sizes, -(least + room))
+                if at < len(left) and n[left[at]] - least > best[0]:
+                    best = n[left[at]] - least, out, (left[at],)
+                for first in left[:_PAIRS] if len(out) == 1 else []:
+                    at = bisect_left(sizes, n[first] - least - room)
+                    if at < len(left) and left[at] != first and n[first] + n[left[at]] - least > best[0]:
+                        best = n[first] + n[left[at]] - least, out, (first, left[at])
+            if best[0]:
+                gain, out, into = best
+                self.bins[b] = [i for i in own if i not in out] + list(into)
+                self.room[b] -= gain
+                left = sorted([i for i in left if i not in into] + list(out), key=lambda i: -n[i])
+        return left
+
     def fitness(self) -> float:
         """Fewer bins are better; among equals, uneven ones, whose room is all in one place."""
         return sum((1 - r / self.capacity) ** 2 for r in self.room) / max(1, len(self.bins))
@@ -150,7 +190,8 @@ class Packing:
                 displaced += [i for i in b if i not in injected]
             else:
                 kept.append(list(b))
-        return Packing(self.lengths, self.capacity, kept + [list(other.bins[k]) for k in chosen]).best_fit(displaced)
+        child = Packing(self.lengths, self.capacity, kept + [list(other.bins[k]) for k in chosen])
+        return child.best_fit(child.swap_in(displaced))
 
 
 def _from_bins(lengths: list[int], capacity: int, bin_of: np.ndarray) -> Packing:
@@ -170,7 +211,7 @@ def evolve(lengths: list[int], capacity: int, parents: list[np.ndarray], seed: l
     while len(population) < POPULATION:
         first = rng.permutation(len(lengths))[:len(lengths) // 4].tolist()
         population.append(Packing(lengths, capacity).best_fit(first).best_fit(list(set(everything).difference(first))))
-    for _ in range(CHILDREN):
+    for _ in range(max(CHILDREN, DEALT_PIECES // max(1, len(lengths)))):
         population.sort(key=lambda p: (len(p.bins), -p.fitness()))
         if len(population[0].bins) <= least:
             break
@@ -183,47 +224,62 @@ def evolve(lengths: list[int], capacity: int, parents: list[np.ndarray], seed: l
     return out
 
 
-def _epoch(epoch: int, capacity: int):
-    """Evolve one group on one island."""
+def _epoch(number: int, capacity: int):
+    """Evolve one group on one island. ``spare`` marks the pieces in its emptiest bins."""
     def step(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values("row", ignore_index=True)
         parents = [batch[c].to_numpy() for c in ("own_bin", "guest_bin") if batch[c].iat[0] >= 0]
-        seed = [int(batch["group"].iat[0]), int(batch["island"].iat[0]), epoch]
+        seed = [int(batch["group"].iat[0]), int(batch["island"].iat[0]), number]
         best = evolve(batch["length"].tolist(), capacity, parents, seed)
-        return batch.assign(own_bin=best)[["row", "length", "group", "island", "own_bin"]]
+        fill = np.bincount(best, batch["length"])
+        place = np.argsort(np.argsort(fill, kind="stable"))
+        return batch.assign(own_bin=best, spare=place[best] < 1 + SPARE * len(fill))[
+            ["row", "length", "group", "island", "own_bin", "spare"]]
     return step
 
 
+def _packed_in_groups(pieces: DataFrame, capacity: int, n_groups: int, turn: int, islands: int, epochs: int) -> DataFrame:
+    """The best packing of each group: ``row``, ``length``, ``group``, ``own_bin``, ``spare``."""
+    state = (pieces.select("row", "length", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(n_groups)).alias("group"))
+             .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
+             .withColumns({"own_bin": F.lit(-1).cast("long"), "guest_bin": F.lit(-1).cast("long")}))
+    columns = "row long, length long, group long, island int, own_bin long, spare boolean"
+    for epoch in range(epochs):
+        state = state.groupBy("group", "island").applyInPandas(_epoch(epochs * turn + epoch, capacity), columns).checkpoint()
+        if epoch + 1 < epochs:
+            guests = state.select("row", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"),
+                                  F.col("own_bin").alias("guest_bin"))
+            state = state.join(guests, ["row", "island"])
+    best = (state.groupBy("group", "island").agg(F.max("own_bin").alias("bins")).groupBy("group")
+            .agg(F.min(F.struct("bins", "island")).alias("best")).select("group", "best.island"))
+    return state.join(best, ["group", "island"]).drop("island")
+
+
 def pack_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES,
                    islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which has a ``length`` from 1 to ``sequence_tokens``.
 
     Every piece is in one sequence, and the offsets in a sequence leave no gap.
     Repeated rows are pieces of their own. Groups are dealt by row, so their size
-    doesn't depend on any key. No rows give no rows.
+    doesn't depend on any key. Each turn packs about a tenth of the pieces of the one
+    before, so the number of turns grows with the logarithm of the rows. No rows give no rows.
     """
     checkpoint_root(pieces.sparkSession)
     rows = pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("own"), "length").checkpoint()
-    n_groups = -(-rows.where(F.col("length") < sequence_tokens).count() // group_pieces) or 1
-    open_rows = (rows.where(F.col("length") < sequence_tokens)
-                 .select("row", "length", F.pmod(F.xxhash64("row"), F.lit(n_groups)).alias("group")))
-    state = (open_rows.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
-             .withColumns({"own_bin": F.lit(-1).cast("long"), "guest_bin": F.lit(-1).cast("long")}))
-    columns = "row long, length long, group long, island int, own_bin long"
-    for epoch in range(epochs):
-        state = state.groupBy("group", "island").applyInPandas(_epoch(epoch, sequence_tokens), columns).checkpoint()
-        if epoch + 1 < epochs:
-            guests = state.select("row", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"),
-                                  F.col("own_bin").alias("guest_bin"))
-            state = state.join(guests, ["row", "island"])
-    best = (state.groupBy("group", "island").agg(F.max("own_bin").alias("bins")).groupBy("group")
-            .agg(F.min(F.struct("bins", "island")).alias("best")).select("group", "best.island"))
-    packed = state.join(best, ["group", "island"])
-    # Sequences of group g are g, g + n_groups, ...; full pieces get negative numbers.
+    loose, turn, settled = rows.where(F.col("length") < sequence_tokens).select("row", "length"), 0, None
+    while True:
+        n_groups = -(-loose.count() // group_pieces) or 1
+        packed = _packed_in_groups(loose, sequence_tokens, n_groups, turn, islands, epochs)
+        # Sequences of group g are g, g + n_groups, ... of their turn; full pieces get negative numbers.
+        numbered = packed.withColumn("sequence_id", F.col("own_bin") * n_groups + F.col("group") + F.lit(turn << 48))
+        done = (numbered if n_groups == 1 else numbered.where("not spare")).select("row", "length", "sequence_id")
+        settled = done if settled is None else settled.union(done)
+        if n_groups == 1:
+            break
+        loose, turn = packed.where("spare").select("row", "length"), turn + 1
     before = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (packed.select("row", "length", (F.col("own_bin") * n_groups + F.col("group")).alias("sequence_id"))
-              .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0).cast("long")))
-              .select("row", "sequence_id", "offset"))
+    placed = settled.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0).cast("long"))).select(
+        "row", "sequence_id", "offset")
     full = rows.where(F.col("length") >= sequence_tokens).select(
         "own", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return rows.join(placed, "row").select("own", "sequence_id", "offset").union(full).select(

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 from zlib import crc32
 
@@ -48,19 +49,41 @@ def test_pieces_match_the_tokenizer(documents, words, tokenizer_file):
     assert pk.pack_documents(documents([])).collect() == []
 
 
+def test_letters_before_punctuation(tokenizer_file):
+    tokens = pk.WordTokens.of(tokenizer_file)
+    letters = [chr(c) for c in range(0x20000) if chr(c).isalpha()]
+    assert [c for c in letters for t in (f"x{c}.", f"{c},") if tokens.ids(t) != tokens.encode(t)] == []
+    rng = random.Random(0)
+    for _ in range(5000):
+        text = "".join(chr(rng.choice([46, 44, 32, rng.randint(32, 0x370), rng.randint(0x370, 0x3000)])) for _ in range(10))
+        assert tokens.ids(text) == tokens.encode(text), repr(text)
+
+
 def test_evolution_beats_best_fit():
-    """Lengths in triples that fill a bin exactly, where putting the longest first goes wrong."""
-    rng = np.random.default_rng(3)
-    lengths = []
-    for _ in range(40):
-        a, b = rng.integers(260, 450, 2)
-        lengths += [int(a), int(b), 1000 - int(a) - int(b)]
-    start = pk.Packing(lengths, 1000).best_fit(list(range(len(lengths))))
-    best = pk.evolve(lengths, 1000, [], [0])
-    assert best.max() + 1 <= len(start.bins)
-    assert np.bincount(best, lengths).max() <= 1000
-    again = pk.evolve(lengths, 1000, [best, best], [1])
-    assert again.max() <= best.max()
+    """Pairs of fours leave room for nothing, but a four and two threes fill a bin."""
+    lengths = [4, 4, 3, 3, 3, 3] * 6
+    assert len(pk.Packing(lengths, 10).best_fit(list(range(36))).bins) == 14
+    best = pk.evolve(lengths, 10, [], [0])
+    assert best.max() + 1 == 12
+    assert np.bincount(best, lengths).max() <= 10
+    assert pk.evolve(lengths, 10, [best, best], [1]).max() == 11
+
+
+def fewest_bins(lengths, capacity):
+    """By trying every bin for every piece."""
+    def fits(rest, room):
+        if not rest:
+            return True
+        return any(r >= rest[0] and fits(rest[1:], room[:k] + [r - rest[0]] + room[k + 1:])
+                   for k, r in enumerate(room) if r not in room[:k])
+    return next(n for n in range(len(lengths) + 1) if fits(sorted(lengths, reverse=True), [capacity] * n))
+
+
+def test_small_groups_need_the_fewest_bins():
+    rng = np.random.default_rng(5)
+    for k in range(40):
+        lengths = rng.integers(2, 12, 10).tolist()
+        assert pk.evolve(lengths, 20, [], [k]).max() + 1 == fewest_bins(lengths, 20)
 
 
 def test_children_hold_every_piece_once():
@@ -80,3 +103,11 @@ def test_groups_and_islands(spark):
     found = pk.pack_sequences(pieces, 60, group_pieces=100, islands=3, epochs=3).collect()
     assert sorted((r.doc, r.length, r.row) for r in found) == sorted(rows)
     assert check_packing(found, 60) <= sum(r[1] for r in rows) / 60 * 1.03 + 5
+
+
+def test_leftovers_of_all_groups_are_packed_together(spark):
+    """Twenty groups would each leave a sequence half empty."""
+    rows = [(i, 1 + i * 7 % 15) for i in range(2000)]
+    found = pk.pack_sequences(spark.createDataFrame(rows, "doc long, length long"), 60, group_pieces=100).collect()
+    assert sorted((r.doc, r.length) for r in found) == rows
+    assert check_packing(found, 60) == -(-sum(n for _, n in rows) // 60)
