@@ -20,9 +20,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents, by a chain fitted on the labelled ones among ``docs``."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.drop_toxic(docs, toxicity.fit_chain(docs, labels, TOXICITY))
+    """Drop toxic documents, by a chain fitted on labelled documents of the whole corpus.
+
+    The earlier stage drops nearly all toxic junk, from which the chain's first category is learned.
+    """
+    corpus, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity.fit_chain(corpus, labels, TOXICITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
