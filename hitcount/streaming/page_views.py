@@ -2,9 +2,10 @@
 
 Each micro-batch first loads its lines into exact hits (copies counted once,
 as in the incremental loader).  It then closes visits: the watermark W is
-the largest event time loaded so far minus the lateness bound, and a visit
+the latest arrival loaded so far minus the lateness bound, and a visit
 whose last hit lies more than a gap before W can no longer grow, since no
-later line may carry an earlier time than W.  Per visitor, only hits after
+later line may carry an earlier time than W.  Arrivals are told by the collector's
+clock, so a line with a date ahead of its time closes nothing.  Per visitor, only hits after
 the visitor's last emitted visit are sessionized; the first of them always
 starts a visit, so session ids, steps and stays equal the batch build.
 Closed visits are written once, tagged with the micro-batch id (a replayed
@@ -12,8 +13,7 @@ micro-batch rewrites the same rows), and the per-visitor frontier moves on.
 
 Layout under ``output``: ``loaded/`` (hits, quarantine, ledger), ``views/``
 (page views by batch), ``frontier/`` (by batch: emitted-until times of visitors
-seen within the lateness bound, the oldest pending time and the largest event
-time) and ``ended/`` once the input has ended.  A micro-batch reads only the
+seen within the lateness bound, the oldest pending time and the latest arrival) and ``ended/`` once the input has ended.  A micro-batch reads only the
 frontier that the one before it left.
 """
 
@@ -74,7 +74,7 @@ def close_visits(spark: SparkSession, output: str, batch: int, flush: bool = Fal
                 .join(emitted, "remote_addr", "left")
                 .where(F.col("until_us").isNull() | (F.unix_micros("ts") > F.col("until_us"))).drop("until_us"))
     hits = hits.drop("batch", "date").checkpoint(eager=True)
-    batch_max = hits.select(F.max(F.unix_micros("ts"))).first()[0]
+    batch_max = hits.select(F.max(F.unix_micros("ingest_ts"))).first()[0]
     seen = [v for v in (max_seen, batch_max) if v is not None]
     if not seen:
         return

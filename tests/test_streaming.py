@@ -153,3 +153,47 @@ def test_window_counts_and_stream_parse(spark, tmp_path):
     out2, ck2 = str(tmp_path / "hits"), str(tmp_path / "hitsck")
     logs.start_log_parse(stream(), out2, ck2).awaitTermination()
     assert sorted(r.hit_id for r in logs.read_stream_hits(spark, out2).collect()) == [1, 2, 3, 6]
+
+
+def test_a_clock_ahead_loses_no_hits(spark, tmp_path):
+    """Made-up lines in three files; one in the first is dated twenty days after its arrival."""
+    from hitcount.operators.ingest import hits_from_log
+    from hitcount.operators.page_views import build_page_views, page_hits
+    from hitcount.streaming import logs, page_views
+    from pyspark.sql import functions as F
+    from tests.conftest import rows_of
+
+    schema = "line_id long, server string, file_name string, ingest_ts timestamp, line string"
+    told = [(1, 1, 10), (1, 1, 20), (1, 21, 20), (2, 1, 30), (2, 2, 5), (3, 2, 10), (3, 4, 1), (3, 21, 30), (3, 3, 50)]
+    rows = [(i, "w", "f", dt.datetime(2024, 3, {1: 1, 2: 3, 3: 5}[part], 12, i),
+             f'10.0.0.{minute % 3} - - [{day:02d}/Mar/2024:11:{minute:02d}:00 +0000] "GET /p{i} HTTP/1.1" 200 10 "-" "Mozilla/5.0"')
+            for i, (part, day, minute) in enumerate(told)]
+    # Each file repeats an earlier line, as a second shipment would.
+    rows += [(100, "w", "f", dt.datetime(2024, 3, 3, 13), rows[2][4]), (101, "w", "f", dt.datetime(2024, 3, 5, 13), rows[4][4])]
+    src = str(tmp_path / "src")
+    for part, day in ((1, 1), (2, 3), (3, 5)):
+        path = os.path.join(src, str(part))
+        own = [r for r in rows if r[3].day == day]
+        spark.createDataFrame(own, schema).coalesce(1).write.parquet("file:" + path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (part * 1_000_000, part * 1_000_000))
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"file:{src}/*")
+
+    hits = hits_from_log(spark.createDataFrame(rows, schema))
+    out = [str(tmp_path / f"out{i}") for i in range(8)]
+    logs.start_windowed_visitor_counts(logs.parsed_page_hit_stream(stream(), "72 hours"), out[0], out[1], "10 minutes", "5 minutes").awaitTermination()
+    expected = page_hits(hits).groupBy(F.window("ts", "10 minutes", "5 minutes").alias("w")).agg(
+        F.count("*").alias("hits"), F.countDistinct("remote_addr").alias("visitors"))
+    assert rows_of(logs.read_window_counts(spark, out[0], out[1])) == rows_of(expected.select("w.start", "w.end", "hits", "visitors"))
+
+    visits.start_visit_counts(logs.all_hit_stream(stream(), "72 hours"), out[2], out[3]).awaitTermination()
+    expected = hits.groupBy("remote_addr", F.session_window("ts", "1800 seconds 1 microsecond")).agg(
+        F.min("ts").alias("a"), F.max("ts").alias("b"), F.count("*").alias("n"))
+    assert rows_of(visits.read_all_visits(spark, out[2], out[3])) == rows_of(expected.select("remote_addr", "a", "b", "n"))
+
+    page_views.start_page_views(stream(), out[4], out[5], lateness_seconds=72 * 3600).awaitTermination()
+    assert 0 < page_views.read_page_views(spark, out[4]).count() < len(told)
+    page_views.flush(spark, out[4])
+    assert rows_of(page_views.read_page_views(spark, out[4])) == rows_of(build_page_views(hits))
