@@ -8,16 +8,19 @@ by the id column, so ties are deterministic.  The visit is named
 
 Skew: one visitor (a crawler, a shared proxy) may own a large share of all
 hits.  A window partitioned by visitor alone would put all of them in one
-task, and adaptive execution cannot split window partitions.  So hits are
-windowed per (visitor, time bucket); a small per-bucket summary, windowed per
-visitor, carries the open visit, its step count and the next hit across
-bucket boundaries; the summary is joined back on (visitor, bucket).  The only
-full shuffle is the one on (visitor, bucket); the summary has at most one row
-per visitor and active bucket.
+task, and adaptive execution cannot split window partitions.  So time is cut
+into buckets no longer than the gap.  All hits of a visitor in one bucket then
+belong to the same visit.  An aggregate gives one row per visitor and active
+bucket, and a window over these rows finds the visit of each bucket, its hits
+before the bucket and the next hit after it.  Joined back on (visitor, bucket),
+they leave only the order within a bucket to find, for which the hits already
+lie together: they are shuffled once.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +28,10 @@ from hitcount.functions.times import MICROS_PER_SECOND, epoch_micros
 from hitcount.session import checkpoint_root
 
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_BUCKET_SECONDS = 300
+DEFAULT_BUCKET_SECONDS = 1800
+#: More than there are 64-bit numbers.
+_IDS = Decimal(2 * 10**19)
+
 
 def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
                hit_id: str = "hit_id", gap_seconds: int = DEFAULT_GAP_SECONDS,
@@ -33,7 +39,7 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
                carry: tuple[str, ...] = ()) -> DataFrame:
     """Label hits with their visit.
 
-    Hits with a null visitor or time are dropped.  Adds:
+    Hits with a null visitor or time are dropped.  ``hit_id`` is a whole number.  Adds:
 
     * ``session``      - ``<visitor>#<hit_id of the visit's first hit>``
     * ``step``         - INT position in the visit, from 1, without gaps
@@ -42,106 +48,51 @@ def sessionize(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",
     * ``next_<c>``     - for every column ``c`` in ``carry``, its value on the
       next hit of the same visit (null on the last hit)
 
-    Buckets are ``bucket_seconds`` long. The hits are stored once in the
-    checkpoint folder after they are ordered within their buckets; select the
-    columns you need beforehand.
+    Buckets are ``bucket_seconds`` long, or as long as the gap if that is less. The
+    hits are stored once in the checkpoint folder, as both the buckets and the final
+    join read them; select the columns you need beforehand.
     """
     gap_us = int(gap_seconds) * MICROS_PER_SECOND
-    bucket_us = int(bucket_seconds) * MICROS_PER_SECOND
-    if gap_us < 0 or bucket_us <= 0:
+    if gap_us < 0 or int(bucket_seconds) <= 0:
         raise ValueError("gap_seconds must be >= 0 and bucket_seconds > 0")
+    bucket_us = min(int(bucket_seconds) * MICROS_PER_SECOND, gap_us + 1)
 
-    us = epoch_micros(ts, hits.schema[ts].dataType)
-    h = hits.where(F.col(visitor).isNotNull() & F.col(ts).isNotNull()).withColumn("_us", us)
-    h = h.withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)))
-
-    # Pass 1: within each (visitor, bucket), ordered by time then id.
-    w = Window.partitionBy(visitor, "_b").orderBy("_us", hit_id)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = (h.withColumn("_rn", F.row_number().over(w))
-          .withColumn("_prev_us", F.lag("_us").over(w))
-          .withColumn("_next_us", F.lead("_us").over(w)))
-    for c in carry:
-        h = h.withColumn(f"_next_{c}", F.lead(c).over(w))
-    # A start inside the bucket (not its first hit): position and id of the
-    # latest such start up to each row.
-    starts = F.col("_prev_us").isNotNull() & (F.col("_us") - F.col("_prev_us") > gap_us)
-    h = (h.withColumn("_open_rn", F.last(F.when(starts, F.col("_rn")), ignorenulls=True).over(upto))
-          .withColumn("_open_id", F.last(F.when(starts, F.col(hit_id)), ignorenulls=True).over(upto)))
-
-    # Both the summary and the final join read these rows.
     checkpoint_root(hits.sparkSession)
-    h = h.checkpoint()
-
-    # Pass 2: one row per (visitor, bucket); same partitioning, no new shuffle.
-    # Fixed-width aggregates keep this a hash aggregation.
-    aggs = [F.count(F.lit(1)).alias("_n"),
-            F.min("_us").alias("_first_us"),
-            F.min_by(F.col(hit_id), F.col("_rn")).alias("_first_id"),
-            F.max("_us").alias("_last_us"),
-            F.max("_open_rn").alias("_last_open_rn"),
-            F.max_by(F.col("_open_id"), F.col("_rn")).alias("_last_open_id")]
-    aggs += [F.min_by(F.col(c), F.col("_rn")).alias(f"_first_{c}") for c in carry]
-    summary = h.groupBy(visitor, "_b").agg(*aggs)
-
-    # Pass 3: across a visitor's buckets, in time order.
-    ws = Window.partitionBy(visitor).orderBy("_b")
-    ws_upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = (summary
-               .withColumn("_prev_last_us", F.lag("_last_us").over(ws))
-               .withColumn("_next_first_us", F.lead("_first_us").over(ws)))
-    for c in carry:
-        summary = summary.withColumn(f"_next_first_{c}", F.lead(f"_first_{c}").over(ws))
-    summary = (summary
-               .withColumn("_cum", F.sum("_n").over(ws_upto)))
-    first_starts = (F.col("_prev_last_us").isNull()
-                    | (F.col("_first_us") - F.col("_prev_last_us") > gap_us))
-    summary = (summary
-               .withColumn("_first_starts", first_starts)
-               # Visit open at the end of the bucket, when it started in this bucket.
-               .withColumn("_opens_here", F.when(F.col("_last_open_id").isNotNull(), F.col("_last_open_id"))
-                           .when(F.col("_first_starts"), F.col("_first_id")))
-               # Hits of this bucket that belong to the visit open at its end.
-               .withColumn("_tail", F.when(F.col("_last_open_rn").isNotNull(),
-                                           F.col("_n") - F.col("_last_open_rn") + 1)
-                           .otherwise(F.col("_n"))))
-    summary = (summary
-               .withColumn("_open_id", F.last("_opens_here", ignorenulls=True).over(ws_upto))
-               .withColumn("_base", F.last(F.when(F.col("_opens_here").isNotNull(),
-                                                  F.col("_cum") - F.col("_tail")),
-                                           ignorenulls=True).over(ws_upto)))
-    summary = summary.withColumn("_open_count", F.col("_cum") - F.col("_base"))
-    summary = (summary
-               .withColumn("_carry_id", F.lag("_open_id").over(ws))
-               .withColumn("_carry_count", F.lag("_open_count").over(ws)))
-    continues = F.col("_next_first_us") - F.col("_last_us") <= gap_us
-    links = [visitor, "_b",
-             F.when(F.col("_first_starts"), F.col("_first_id"))
-              .otherwise(F.col("_carry_id")).alias("_in_id"),
-             F.when(F.col("_first_starts"), F.lit(0))
-              .otherwise(F.col("_carry_count")).alias("_in_offset"),
-             F.when(continues, F.col("_next_first_us")).alias("_x_next_us")]
-    links += [F.when(continues, F.col(f"_next_first_{c}")).alias(f"_x_next_{c}") for c in carry]
-    links_df = summary.select(*links)
-
-    # Pass 4: join the bucket links back; hits are already partitioned on the key.
-    j = h.join(links_df, [visitor, "_b"], "inner")
-    in_bucket_next = F.col("_next_us").isNotNull()
-    local_continues = F.col("_next_us") - F.col("_us") <= gap_us
-    next_us = F.when(in_bucket_next, F.when(local_continues, F.col("_next_us"))) \
-               .otherwise(F.col("_x_next_us"))
-    out = j.withColumns({
-        "session": F.concat(F.col(visitor), F.lit("#"),
-                            F.coalesce(F.col("_open_id"), F.col("_in_id")).cast("string")),
-        "step": F.when(F.col("_open_rn").isNotNull(), F.col("_rn") - F.col("_open_rn") + 1)
-                 .otherwise(F.col("_in_offset") + F.col("_rn")).cast("int"),
-        "stay_seconds": F.floor((next_us - F.col("_us")) / F.lit(MICROS_PER_SECOND)).cast("bigint"),
-    })
-    for c in carry:
-        out = out.withColumn(f"next_{c}", F.when(in_bucket_next, F.when(local_continues, F.col(f"_next_{c}")))
-                             .otherwise(F.col(f"_x_next_{c}")))
-    keep = [c for c in hits.columns] + ["session", "step", "stay_seconds"] + [f"next_{c}" for c in carry]
-    return out.select(*keep)
+    us = epoch_micros(ts, hits.schema[ts].dataType)
+    h = (hits.where(F.col(visitor).isNotNull() & F.col(ts).isNotNull()).withColumn("_us", us)
+         .withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us))).checkpoint())
+
+    # One number orders hits by time and then id, so that finding the first stays a hash aggregation.
+    moment = F.col("_us").cast("decimal(18,0)") * F.lit(_IDS)
+    place = moment + F.col(hit_id).cast("decimal(19,0)")
+    buckets = h.groupBy(visitor, "_b").agg(
+        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"), F.min(place).alias("_first"),
+        F.count(F.lit(1)).alias("_n"), *(F.min_by(c, place).alias(f"next_{c}") for c in carry))
+    in_order = Window.partitionBy(visitor).orderBy("_b")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = F.lead(F.struct(F.col("_first_us").alias("_us"), *(f"next_{c}" for c in carry))).over(in_order)
+    pause = F.col("_first_us") - F.lag("_last_us").over(in_order)
+    first_id = (F.col("_first") - F.col("_first_us").cast("decimal(18,0)") * F.lit(_IDS)).cast("bigint")
+    buckets = buckets.withColumns({
+        "_before": F.sum("_n").over(so_far) - F.col("_n"),
+        "_starts": pause.isNull() | (pause > gap_us),
+        "_after": F.when(after["_us"] - F.col("_last_us") <= gap_us, after)})
+    visit = F.struct(first_id.alias("id"), F.col("_before").alias("before"))
+    buckets = (buckets.withColumn("_visit", F.last(F.when(F.col("_starts"), visit), ignorenulls=True).over(so_far))
+               .select(visitor, "_b", F.col("_visit.id").alias("_visit_id"),
+                       (F.col("_before") - F.col("_visit.before")).alias("_offset"), "_after"))
+
+    hit = F.struct("_us", *(F.col(c).alias(f"next_{c}") for c in carry))
+    in_bucket = Window.partitionBy(visitor, "_b").orderBy("_us", hit_id)
+    out = (h.join(buckets, [visitor, "_b"])
+           .withColumns({"_rn": F.row_number().over(in_bucket),
+                         "_next": F.coalesce(F.lead(hit).over(in_bucket), F.col("_after"))}))
+    return out.select(
+        *hits.columns,
+        F.concat(F.col(visitor), F.lit("#"), F.col("_visit_id").cast("string")).alias("session"),
+        (F.col("_offset") + F.col("_rn")).cast("int").alias("step"),
+        F.floor((F.col("_next._us") - F.col("_us")) / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("stay_seconds"),
+        *(F.col("_next")[f"next_{c}"].alias(f"next_{c}") for c in carry))
 
 
 def number_steps(hits: DataFrame, visitor: str = "remote_addr", ts: str = "ts",

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import DataFrame, Window
@@ -121,3 +122,19 @@ def test_step_and_stay_wrappers(spark):
         rows_of(full.select("hit_id", "session", "step"))
     assert rows_of(time_on_page(hits).select("hit_id", "stay_seconds")) == \
         rows_of(full.select("hit_id", "stay_seconds"))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_hits_are_shuffled_once(spark, small_dir, threshold):
+    """Whether the buckets are broadcast or not, only one exchange carries whole hits."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    labelled = sessionize(inputs.hits(spark, small_dir))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = labelled._jdf.queryExecution().explainString(mode)
+    for key, value in before.items():
+        spark.conf.set(key, value)
+    shuffled = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert sum("useragent#" in columns for columns in shuffled) == 1
