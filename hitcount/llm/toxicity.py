@@ -29,6 +29,8 @@ FOLDS = 3
 #: Features that a model keeps: those whose share differs most between the classes.
 FEATURES = 400
 _DIMENSIONS = 1 << 20
+#: Entries of the training documents that are counted at once.
+_BLOCK = 1 << 20
 #: Bytes in the beginnings of words that serve as features.
 _PREFIXES = (4, 5, 6, 7, 8)
 #: Words whose weights a worker remembers before it starts afresh.
@@ -99,25 +101,32 @@ class SparseShares:
             ids[i], shares[i] = own[common], shares[i][common]
         self.n = len(texts)
         self.rows = np.repeat(np.arange(self.n, dtype=np.int32), [len(x) for x in ids])
-        self.columns, self.values = (np.concatenate(x) if x else np.zeros(0, np.int32) for x in (ids, shares))
+        self.columns = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        del ids
+        self.values = np.concatenate(shares) if shares else np.zeros(0, np.float32)
 
     def most_telling(self, labels: np.ndarray, among: np.ndarray) -> np.ndarray:
         """The features in most documents of one class beyond their documents in the other."""
-        own = among[self.rows]
-        columns, is_positive = self.columns[own], labels[self.rows[own]] > 0
-        n_pos, n_neg = max(1, labels[among].sum()), max(1, (1 - labels[among]).sum())
-        value = np.minimum(self.values[own], 3)
-        pos = np.bincount(columns[is_positive], value[is_positive], _DIMENSIONS) / n_pos
-        neg = np.bincount(columns[~is_positive], value[~is_positive], _DIMENSIONS) / n_neg
+        pos, neg = np.zeros(_DIMENSIONS), np.zeros(_DIMENSIONS)
+        for at in range(0, len(self.rows), _BLOCK):  # counting all entries at once would copy them several times
+            rows, columns = self.rows[at:at + _BLOCK], self.columns[at:at + _BLOCK]
+            value = np.where(among[rows], np.minimum(self.values[at:at + _BLOCK], 3), 0)
+            is_positive = labels[rows] > 0
+            pos += np.bincount(columns, value * is_positive, _DIMENSIONS)
+            neg += np.bincount(columns, value * ~is_positive, _DIMENSIONS)
+        pos /= max(1, labels[among].sum())
+        neg /= max(1, (1 - labels[among]).sum())
         score = np.abs(pos - neg) / np.sqrt(pos + neg + 0.02)
         return np.sort(np.argpartition(-score, FEATURES)[:FEATURES])
 
     def dense(self, features: np.ndarray) -> np.ndarray:
         at = np.full(_DIMENSIONS, -1, np.int32)
         at[features] = np.arange(len(features))
-        place = at[self.columns]
         out = np.zeros((self.n, len(features)))
-        out[self.rows[place >= 0], place[place >= 0]] = self.values[place >= 0]
+        for first in range(0, len(self.rows), _BLOCK):
+            place = at[self.columns[first:first + _BLOCK]]
+            known = np.flatnonzero(place >= 0)
+            out[self.rows[first + known], place[known]] = self.values[first + known]
         return out
 
 
