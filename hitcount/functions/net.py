@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_DOTTED_QUAD = r"^" + r"\.".join([_OCTET] * 4) + r"\z"
-_DOTTED_QUAD_LOOSE = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+_DOTTED_QUAD = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
 
 
 def ipv4_number(addr: Column | str) -> Column:
@@ -17,8 +15,8 @@ def ipv4_number(addr: Column | str) -> Column:
     zeros such as '010' are read as decimal.
     """
     a = F.col(addr) if isinstance(addr, str) else addr
-    parts = [F.regexp_extract(a, _DOTTED_QUAD_LOOSE, i).cast("bigint") for i in range(1, 5)]
-    ok = a.rlike(_DOTTED_QUAD_LOOSE)
+    parts = [F.regexp_extract(a, _DOTTED_QUAD, i).cast("bigint") for i in range(1, 5)]
+    ok = a.rlike(_DOTTED_QUAD)
     for p in parts:
         ok = ok & (p <= 255)
     number = parts[0] * (1 << 24) + parts[1] * (1 << 16) + parts[2] * (1 << 8) + parts[3]
