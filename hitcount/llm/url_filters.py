@@ -3,25 +3,27 @@
 Rules are regular expressions that can only match a URL holding certain words.
 Each rule is filed under the one of its words that the fewest URLs hold. A URL
 looks up its own words, and only the rules found there run.
+
+Rules are a table, joined with the words of the URLs. Spark sends a short list to all
+executors and shuffles a long one, so a block list may have any length.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[a-z0-9]+")
+RULE_SCHEMA = "name string, verdict string, pattern string, words array<string>, is_site boolean"
 
 
 @dataclass(frozen=True)
 class UrlRule:
-    """``pattern`` is searched in host + path; ``words`` are in every URL that it matches."""
+    """``pattern``, a Java regular expression, is searched in host + path; ``words`` are in every URL that it matches."""
 
     name: str
     verdict: str
@@ -42,7 +44,7 @@ def site_rule(site: str, verdict: str) -> UrlRule:
 def host_word_rule(*words: str) -> UrlRule:
     """Block hosts with a label that holds these words side by side, such as ``free-bets``."""
     name = "-".join(words)
-    return UrlRule(name, "block", rf"\A(?:[^/]*[.-])?{re.escape(name)}(?=[.:/-]|\Z)", words)
+    return UrlRule(name, "block", rf"\A(?:[^/]*[.-])?{re.escape(name)}(?=[.:/-]|\z)", words)
 
 
 SITE_RULES = (site_rule("org/", "allow"), site_rule("example.org/es/", "block"), site_rule("example.org/en/1", "block"),
@@ -63,57 +65,48 @@ def with_host_and_path(pages: DataFrame, url_col: str = "url") -> DataFrame:
         "path": F.regexp_extract(rest, r"\A[^/?#]*([^?#]*)", 1)})
 
 
-class RuleIndex:
-    """Rules by their rarest word; those without a word are tried on every URL."""
+def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
+    """Rules as a table. A long list is better kept as one from the start, with the columns of ``RULE_SCHEMA``."""
+    return spark.createDataFrame([astuple(rule) for rule in rules], RULE_SCHEMA)
+
 
-    def __init__(self, rules: Iterable[UrlRule], urls_with: dict[str, int]):
-        self.by_word: dict[str, list[tuple[re.Pattern, UrlRule]]] = defaultdict(list)
-        for rule in rules:
-            word = min(rule.words, key=lambda w: (urls_with.get(w, 0), w), default="")
-            self.by_word[word].append((re.compile(rule.pattern), rule))
+def _with_words(urls: DataFrame) -> DataFrame:
+    """One row per URL and distinct word; every URL has the empty word too."""
+    found = F.regexp_extract_all(F.lower("url"), F.lit(f"({WORD.pattern})"), 1)
+    return urls.withColumn("word", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), found))))
 
-    def matches(self, host: str, path: str) -> list[UrlRule]:
-        url = host + path
-        words = {"", *WORD.findall(url.lower())}
-        return [rule for w in words if w in self.by_word for pattern, rule in self.by_word[w] if pattern.search(url)]
 
-    def judge(self, host: str, path: str) -> tuple[str | None, str | None, str]:
-        """Name of the deciding site rule, of the deciding content rule, and the verdict."""
-        found = self.matches(host, path)
-        if sites := [r for r in found if r.is_site]:
-            best = max(sites, key=lambda r: (len(r.name), r.name))
-            return best.name, None, best.verdict
-        if others := [r for r in found if not r.is_site]:
-            best = min(others, key=lambda r: (r.verdict != "block", r.name))
-            return None, best.name, best.verdict
-        return None, None, "allow"
+def file_rules(rules: DataFrame, urls: DataFrame) -> DataFrame:
+    """Rules with the one of their words that the fewest of ``urls`` hold as ``word``; without words, the empty one."""
+    named = rules.select("*", F.explode_outer("words").alias("word")).na.fill("", ["word"])
+    counts = _with_words(urls).join(named.select("word").distinct(), "word", "left_semi").groupBy("word").count()
+    return (named.join(counts, "word", "left").groupBy("name", "verdict", "pattern", "is_site")
+            .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "word")).alias("rarest"))
+            .select("name", "verdict", "pattern", "is_site", "rarest.word"))
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[UrlRule] = (*SITE_RULES, *CONTENT_RULES),
+def judge_urls(pages: DataFrame, rules: DataFrame | Iterable[UrlRule] = (*SITE_RULES, *CONTENT_RULES),
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Return ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``content_rule``, one row per input row.
 
     The longest site rule that fits decides. Where none fits, a content rule
-    decides (``rule`` is null then), and a URL that fits no rule is allowed. A null
-    URL, or one without ``://``, has an empty host and path and is allowed unless a
-    rule matches the empty string. Other columns are not read.
+    decides (``rule`` is null then), one that blocks before one that allows. A URL that
+    fits no rule is allowed. A null URL, or one without ``://``, has an empty host and
+    path and is allowed unless a rule matches the empty string. Rules given twice count
+    once. Other columns are not read.
 
-    Word counts come from all URLs; only counts of words that rules name reach
-    the driver.
+    Each distinct host and path is judged once.
     """
-    rules = tuple(rules)
+    if not isinstance(rules, DataFrame):
+        rules = rule_table(pages.sparkSession, rules)
     parts = with_host_and_path(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")), "url")
-    named = sorted({w for r in rules for w in r.words})
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit("([a-z0-9]+)"), 1))
-    counts = (parts.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, named)).cast("array<string>"))).alias("word"))
-              .groupBy("word").count())
-    index = pages.sparkSession.sparkContext.broadcast(RuleIndex(rules, Counter(dict(map(tuple, counts.collect())))))
-
-    @F.pandas_udf("rule string, content_rule string, verdict string")
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for hosts, paths in batches:
-            yield pd.DataFrame([index.value.judge(h, p) for h, p in zip(hosts, paths)],
-                               columns=["rule", "content_rule", "verdict"], dtype=object)
-
-    return (parts.withColumn("found", judge("host", "path"))
-            .select("page_id", "host", "path", "found.rule", "found.verdict", "found.content_rule"))
+    parts = parts.select("page_id", "host", "path", F.concat("host", "path").alias("url"))
+    urls = parts.select("url").distinct()
+    fits = (_with_words(urls).join(file_rules(rules, urls), "word").where(F.expr("url rlike pattern")))
+    site = F.when(F.col("is_site"), F.struct(F.length("name").alias("length"), "name", "verdict"))
+    content = F.when(~F.col("is_site"), F.struct((F.col("verdict") != "block").alias("allows"), "name", "verdict"))
+    judged = fits.groupBy("url").agg(F.max(site).alias("site"), F.min(content).alias("content"))
+    return parts.join(judged, "url", "left").select(
+        "page_id", "host", "path", F.col("site.name").alias("rule"),
+        F.coalesce("site.verdict", "content.verdict", F.lit("allow")).alias("verdict"),
+        F.when(F.col("site").isNull(), F.col("content.name")).alias("content_rule"))

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from hitcount.llm import url_filters as uf
 
 URLS = ["https://www.Example.org/es/1?x=1", "http://example.org/en/1024", "http://example.org/en/2", "http://example.org",
@@ -41,10 +43,26 @@ def test_site_rules_match_brute_force(spark):
     assert others["http://casinoroyal.net/"] == (None, "allow") and others[None] == (None, "allow")
 
 
-def test_rules_are_filed_under_their_rarest_word():
-    index = uf.RuleIndex(uf.SITE_RULES, {"org": 50, "example": 90, "es": 3, "en": 70, "com": 9, "fr": 9, "de": 1})
-    assert {w: sorted(r.name for _, r in own) for w, own in index.by_word.items()} == {
-        "org": ["example.org/en/1", "org/"], "es": ["example.org/es/"], "com": ["com/fr/"], "de": ["com/de/"]}
+def test_rules_are_filed_under_their_rarest_word(spark):
+    urls = spark.createDataFrame([(u,) for u in ("example.org/en/1", "example.org/en/2", "a.org/fr/", "b.com/fr/", "b.com/es/")],
+                                 "url string")
+    filed = uf.file_rules(uf.rule_table(spark, (*uf.SITE_RULES, uf.UrlRule("any", "block", "x"))), urls).collect()
+    assert {r.name: r.word for r in filed} == {"org/": "org", "example.org/es/": "es", "example.org/en/1": "en",
+                                               "com/fr/": "com", "com/de/": "de", "any": ""}
+
+
+def test_long_block_list(spark):
+    """A hundred thousand rules, kept as a table, decide the URLs of their own hosts only."""
+    n = spark.range(100_000).select(F.concat(F.lit("site"), "id", F.lit(".net/")).alias("name"), "id")
+    rules = n.select("name", F.lit("block").alias("verdict"),
+                     F.concat(F.lit(r"\A(?:[^/]*\.)?site"), "id", F.lit(r"\.net/")).alias("pattern"),
+                     F.array(F.concat(F.lit("site"), "id"), F.lit("net")).alias("words"), F.lit(True).alias("is_site"))
+    pages = spark.range(0, 200_000, 50).select(F.col("id").alias("page_id"),
+                                               F.concat(F.lit("http://www.site"), "id", F.lit(".net/a")).alias("url"))
+    found = uf.judge_urls(pages, rules).collect()
+    assert len(found) == 4000
+    assert all(r.rule == (f"site{r.page_id}.net/" if r.page_id < 100_000 else None) for r in found)
+    assert all((r.verdict == "block") == (r.page_id < 100_000) for r in found)
 
 
 def test_no_pages_and_no_rules(spark):
