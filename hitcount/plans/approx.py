@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import url_path
 from hitcount.functions.times import utc_date
+from hitcount.operators import daily_sketches
 from hitcount.plans import inputs
+from hitcount.session import scratch_path
 
 
 def approximate_visitors_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -45,3 +47,10 @@ def stay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) ->
         F.count(F.lit(1)).alias("timed_views"), q.alias("q"))
     return agg.select("day", "timed_views", *[F.col("q")[i].cast("bigint").alias(n)
                                               for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def visitors_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses of every range of days, from stored daily sketches."""
+    folder = scratch_path(spark, "daily-visitors")
+    daily_sketches.store_days(inputs.hits(spark, data_dir), folder)
+    return daily_sketches.visitors_of_all_ranges(daily_sketches.read_days(spark, folder))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hitcount.functions.paths import url_path
 from hitcount.functions.times import MICROS_PER_SECOND, utc_date
+from hitcount.operators.concurrency import peaks_by_hour
 from hitcount.operators.sessions import sessionize
 from hitcount.plans import inputs
 from hitcount.plans.inputs import ALL_VISITS_SQL, PAGE_VIEWS_SQL, PAGE_VISITS_SQL
@@ -310,3 +311,20 @@ SELECT CASE WHEN referal = '-' THEN 'direct' WHEN h = 'www.shop.example' THEN '(
        count(*) AS visits, CAST(sum(depth) AS BIGINT) AS page_views, count(DISTINCT remote_addr) AS visitors
 FROM f JOIN d USING (session) GROUP BY 1
 """
+
+
+def busiest_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: the most visits open at one moment, and the first such moment."""
+    spans = (inputs.visits(spark, data_dir).groupBy("session")
+             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return peaks_by_hour(spans).withColumnRenamed("peak", "peak_visits")
+
+
+CONCURRENT_VISITS_SQL = f"""
+WITH v AS (SELECT min(ts) AS a, max(ts) AS b FROM ({PAGE_VISITS_SQL}) GROUP BY session),
+h AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', a), date_trunc('hour', b), INTERVAL 1 HOUR)) AS hour FROM v),
+m AS (SELECT DISTINCT hour, greatest(a, hour) AS t FROM h JOIN v ON a < hour + INTERVAL 1 HOUR AND b >= hour),
+n AS (SELECT hour, t, count(*) AS n FROM m JOIN v ON a <= t AND b >= t GROUP BY hour, t),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, t) AS place FROM n)
+SELECT hour, n AS peak_visits, t AS peak_ts FROM r WHERE place = 1
+"""

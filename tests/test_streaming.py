@@ -197,3 +197,41 @@ def test_a_clock_ahead_loses_no_hits(spark, tmp_path):
     assert 0 < page_views.read_page_views(spark, out[4]).count() < len(told)
     page_views.flush(spark, out[4])
     assert rows_of(page_views.read_page_views(spark, out[4])) == rows_of(build_page_views(hits))
+
+
+def test_alerts_are_raised_early_and_survive_a_restart(spark, tmp_path):
+    """Made-up page hits of a fast address around a full hour, told in three parts that arrive out of order."""
+    import random
+
+    from hitcount.streaming import alerts
+
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    os.makedirs(src)
+    t0, s = dt.datetime(2024, 3, 1, 10, 58), dt.timedelta(seconds=1)
+    rng = random.Random(5)
+    offsets = [rng.choice((rng.randrange(90), rng.randrange(60, 300), rng.randrange(5000))) for _ in range(150)]
+    hits = [("10.0.0.1", t0 + o * s) for o in offsets] + [("10.0.0.2", t0 + 15 * i * s) for i in range(40)]
+    hits += [("10.0.0.3", t0 + dt.timedelta(days=20))] * 5 + [(None, t0)] * 9
+    rng.shuffle(hits)
+
+    def expected(known):
+        found = set()
+        for address in ("10.0.0.1", "10.0.0.2", "10.0.0.3"):
+            times = sorted(t for a, t in known if a == address)
+            fast = [(t, pace) for t in times if (pace := sum(t - 60 * s < u <= t for u in times)) >= 5]
+            runs = []
+            for t, pace in fast:
+                if not runs or t - runs[-1][-1][0] > 600 * s:
+                    runs.append([])
+                runs[-1].append((t, pace))
+            found |= {(address, r[0][0], r[-1][0], len(r), max(p for _, p in r)) for r in runs}
+        return found
+
+    for part in range(3):
+        _write(spark, src, str(part), hits[part::3], (part + 1) * 1_000_000)
+        stream = (spark.readStream.schema("remote_addr string, ts timestamp").option("maxFilesPerTrigger", 1)
+                  .parquet(f"file:{src}/*").withWatermark("ts", "73 days"))
+        alerts.start_alerts(stream, out, ck).awaitTermination()
+        known = [h for p in range(part + 1) for h in hits[p::3]]
+        assert {tuple(r) for r in alerts.read_alerts(spark, out).collect()} == expected(known)
+    assert len(expected(hits)) >= 2

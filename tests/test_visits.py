@@ -19,6 +19,7 @@ CASES = [
     (visits.funnel, visits.FUNNEL_CONVERSION_SQL),
     (visits.stored_visits, visits.BUILD_VISITS_SQL),
     (visits.referrer_attribution, visits.VISIT_REFERRER_ATTRIBUTION_SQL),
+    (visits.busiest_moments, visits.CONCURRENT_VISITS_SQL),
 ]
 
 
