@@ -17,6 +17,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitcount.session import scratch_path
+
 WORD = re.compile(r"[a-z0-9]+")
 RULE_SCHEMA = "name string, verdict string, pattern string, words array<string>, is_site boolean"
 
@@ -95,14 +97,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame | Iterable[UrlRule] = (*SITE_R
     path and is allowed unless a rule matches the empty string. Rules given twice count
     once. Other columns are not read.
 
-    Each distinct host and path is judged once.
+    Each distinct host and path is judged once. The filed rules are first written to the
+    checkpoint folder: by the size of that table Spark sees whether every executor can hold it.
     """
     if not isinstance(rules, DataFrame):
         rules = rule_table(pages.sparkSession, rules)
     parts = with_host_and_path(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")), "url")
     parts = parts.select("page_id", "host", "path", F.concat("host", "path").alias("url"))
     urls = parts.select("url").distinct()
-    fits = (_with_words(urls).join(file_rules(rules, urls), "word").where(F.expr("url rlike pattern")))
+    path = scratch_path(pages.sparkSession, "url-rules")
+    file_rules(rules, urls).write.parquet(path)
+    fits = _with_words(urls).join(pages.sparkSession.read.parquet(path), "word").where(F.expr("url rlike pattern"))
     site = F.when(F.col("is_site"), F.struct(F.length("name").alias("length"), "name", "verdict"))
     content = F.when(~F.col("is_site"), F.struct((F.col("verdict") != "block").alias("allows"), "name", "verdict"))
     judged = fits.groupBy("url").agg(F.max(site).alias("site"), F.min(content).alias("content"))
