@@ -235,3 +235,19 @@ def test_alerts_are_raised_early_and_survive_a_restart(spark, tmp_path):
         known = [h for p in range(part + 1) for h in hits[p::3]]
         assert {tuple(r) for r in alerts.read_alerts(spark, out).collect()} == expected(known)
     assert len(expected(hits)) >= 2
+
+
+def test_alert_state_has_few_rows_however_many_addresses(spark, tmp_path):
+    """Made-up hits of 300 addresses within an hour; every hundredth is fast."""
+    from hitcount.streaming import alerts
+
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    os.makedirs(src)
+    t0 = dt.datetime(2024, 3, 1, 10)
+    _write(spark, src, "a", [(f"10.0.0.{a}", t0 + dt.timedelta(seconds=s)) for a in range(300)
+                             for s in range(6 if a % 100 == 0 else 2)], 1_000_000)
+    stream = spark.readStream.schema("remote_addr string, ts timestamp").parquet(f"file:{src}/*").withWatermark("ts", "73 hours")
+    alerts.start_alerts(stream, out, ck).awaitTermination()
+    assert spark.read.format("statestore").load(ck).count() <= alerts.ADDRESS_GROUPS
+    assert sorted((r.remote_addr, r.fast_hits, r.peak_pace) for r in alerts.read_alerts(spark, out).collect()) == [
+        (f"10.0.0.{a}", 2, 6) for a in (0, 100, 200)]
