@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitcount.session import checkpoint_root
+from hitcount.session import checkpoint_root, shuffling_into
+
+#: A task pairs or counts about so many combinations, which takes it some hundred megabytes.
+PAIRS_PER_TASK = 500_000
 
 
 def most_related(baskets: DataFrame, items: str, k: int = 10) -> DataFrame:
@@ -18,11 +21,18 @@ def most_related(baskets: DataFrame, items: str, k: int = 10) -> DataFrame:
 
     Equal baskets are counted first, so each combination of items is paired once,
     however many baskets hold it. Pairs are counted before their shuffle; there are
-    never more than the catalogue of items allows.
+    never more than the catalogue of items allows. They are spread over as many tasks as
+    their number asks for, so a task's memory doesn't grow with the baskets. The result is
+    stored in the checkpoint folder.
     """
-    checkpoint_root(baskets.sparkSession)
+    spark = baskets.sparkSession
+    checkpoint_root(spark)
     sets = (baskets.where(F.size(items) > 0).groupBy(F.array_sort(items).alias("items"))
             .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    n_pairs = sets.agg(F.sum(F.size("items").cast("long") * (F.size("items") - 1) / 2)).first()[0] or 0
+    tasks = int(n_pairs // PAIRS_PER_TASK) + 1
+    if tasks > sets.rdd.getNumPartitions():
+        sets = sets.repartition(tasks, "items")
     seen = sets.select("n", F.explode("items").alias("item")).groupBy("item").agg(F.sum("n").alias("baskets"))
     pairs = (sets.select("n", "items", F.posexplode("items").alias("at", "a"))
              .select("n", "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
@@ -35,5 +45,6 @@ def most_related(baskets: DataFrame, items: str, k: int = 10) -> DataFrame:
               .join(seen.select(F.col("item").alias("related"), F.col("baskets").alias("related_baskets")), "related")
               .withColumn("score", F.col("common") / either))
     best = Window.partitionBy("item").orderBy(F.col("score").desc(), F.col("related").asc())
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("item", "rank", "related", "common", "score"))
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    with shuffling_into(spark, tasks):
+        return ranked.select("item", "rank", "related", "common", "score").checkpoint()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/hitcount-{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let what runs inside shuffle into at least ``partitions``, for steps whose rows outgrow their input.
+
+    Spark may merge small partitions, but only up to 16 MB, which take some hundred megabytes once unpacked.
+    """
+    count = "spark.sql.shuffle.partitions"
+    before = {s: spark.conf.get(s) for s in (count, "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set(count, str(max(int(before[count]), partitions)))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)

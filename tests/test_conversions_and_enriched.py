@@ -3,9 +3,11 @@
 import pytest
 
 from hitcount.functions.paths import outside_host
+from hitcount.operators import related
 from hitcount.operators.lookups import join_lookup
 from hitcount.operators.related import most_related
 from hitcount.plans import conversions, enriched, navigation
+from hitcount.session import shuffling_into
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = [
@@ -41,6 +43,19 @@ def test_most_related(spark):
     assert got == [("a", 1, "b", 2, 0.5), ("b", 1, "a", 2, 0.5), ("c", 1, "a", 1, 0.25)]
 
 
+def test_pairs_are_spread_by_their_number(spark, monkeypatch):
+    """Made-up baskets of 12 among 60 items; each has 66 pairs."""
+    baskets = spark.createDataFrame([([f"i{(b * 7 + i * (1 + b % 4)) % 60:02d}" for i in range(12)],) for b in range(60)],
+                                    "items array<string>")
+    whole = rows_of(most_related(baskets, "items", k=3))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    used = []
+    monkeypatch.setattr(related, "PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(related, "shuffling_into", lambda s, n: used.append(n) or shuffling_into(s, n))
+    assert rows_of(most_related(baskets, "items", k=3)) == whole
+    assert used[0] > 20 and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_outside_host(spark):
     rows = [("https://A.example/x",), ("https://www.shop.example/",), ("-",), ("https:///x",), (None,)]
     got = spark.createDataFrame(rows, "referal string").select(outside_host("referal")).collect()
