@@ -80,3 +80,27 @@ def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
     finally:
         for setting, value in before.items():
             spark.conf.set(setting, value)
+
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started inside keep their state in RocksDB, so that it may outgrow the executors' memory.
+
+    A stream that goes on from a checkpoint keeps the kind of store it began with.
+    """
+    before = {s: spark.conf.get(s, None) for s in _STATE_ON_DISK}
+    for setting, value in _STATE_ON_DISK.items():
+        spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        for setting, value in before.items():
+            spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)

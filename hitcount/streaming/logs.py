@@ -45,10 +45,14 @@ def read_stream_hits(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _first_arrivals(lines: DataFrame, lateness: str) -> DataFrame:
-    """Well-formed hits of a line stream, watermarked by ``CLOCK``, without the copies of a line that came before."""
+    """Well-formed hits of a line stream, watermarked by ``CLOCK``, without the copies of a line that came before.
+
+    The state holds a SHA-256 digest of each line, which is far shorter than the line.
+    """
     parsed = parse_lines(lines).where(F.col("reason").isNull())
-    return (parsed.withColumn(CLOCK, F.least("ts", "ingest_ts")).withWatermark(CLOCK, lateness)
-            .dropDuplicatesWithinWatermark(["server", "file_name", "line"]))
+    hits = parsed.withColumn(CLOCK, F.least("ts", "ingest_ts")).withWatermark(CLOCK, lateness)
+    return (hits.withColumn("line_digest", F.unhex(F.sha2("line", 256)))
+            .dropDuplicatesWithinWatermark(["server", "file_name", "line_digest"]).drop("line_digest"))
 
 
 def clock_of(hits: DataFrame) -> str:

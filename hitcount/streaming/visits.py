@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hitcount.session import state_on_disk
 from hitcount.streaming.logs import clock_of
 
 VISIT_SCHEMA = "remote_addr string, visit_start timestamp, visit_end timestamp, hits long"
@@ -31,7 +32,8 @@ def start_visit_counts(hits: DataFrame, output: str, checkpoint: str, gap_second
     writer = (counts.select("remote_addr", "visit_start", "visit_end", "hits")
               .writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(hits.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_visits(spark: SparkSession, output: str) -> DataFrame:

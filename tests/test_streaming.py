@@ -251,3 +251,24 @@ def test_alert_state_has_few_rows_however_many_addresses(spark, tmp_path):
     assert spark.read.format("statestore").load(ck).count() <= alerts.ADDRESS_GROUPS
     assert sorted((r.remote_addr, r.fast_hits, r.peak_pace) for r in alerts.read_alerts(spark, out).collect()) == [
         (f"10.0.0.{a}", 2, 6) for a in (0, 100, 200)]
+
+
+def _put_log(spark, folder, told):
+    """Made-up log lines of (address, minute, path), arriving a minute after their time."""
+    rows = [(i, "w", "f", dt.datetime(2024, 3, 1, 10, minute + 1),
+             f'{address} - - [01/Mar/2024:10:{minute:02d}:00 +0000] "GET {path} HTTP/1.1" 200 10 "-" "Mozilla/5.0"')
+            for i, (address, minute, path) in enumerate(told)]
+    schema = "line_id long, server string, file_name string, ingest_ts timestamp, line string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"file:{folder}")
+    return spark.readStream.schema(schema).parquet(f"file:{folder}")
+
+
+def test_visit_state_is_kept_on_disk(spark, tmp_path):
+    from hitcount.streaming import logs
+
+    lines = _put_log(spark, str(tmp_path / "src"), [("10.0.0.1", 1, "/a"), ("10.0.0.1", 1, "/a"), ("10.0.0.1", 9, "/b.css")])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    visits.start_visit_counts(logs.all_hit_stream(lines), out, ck).awaitTermination()
+    with open(os.path.join(ck, "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert [r.hits for r in visits.read_all_visits(spark, out, ck).collect()] == [2]
