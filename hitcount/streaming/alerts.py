@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from hitcount.session import state_on_disk
 from hitcount.streaming.logs import clock_of
 
 FAST_PACE = 5
@@ -103,7 +104,8 @@ def start_alerts(page_hits: DataFrame, output: str, checkpoint: str, trigger: di
         _update, _ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (alerts.writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(page_hits.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:

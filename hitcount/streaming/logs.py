@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hitcount.functions.paths import is_page
 from hitcount.jobs.incremental_load import load_lines, _paths
 from hitcount.operators.ingest import HIT_COLUMNS, parse_lines
+from hitcount.session import state_on_disk
 
 # Lines arrive up to 72 hours after their logged time; the watermark waits a
 # little longer so no such line is ever treated as too late.
@@ -90,7 +91,8 @@ def start_windowed_visitor_counts(page_hits: DataFrame, output: str, checkpoint:
     writer = (counts.select("pane", "remote_addr", "hits")
               .writeStream.outputMode("append").format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_on_disk(page_hits.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_window_counts(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
