@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,13 +45,16 @@ def read_stream_hits(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(_paths(output)["hits"]).select(*HIT_COLUMNS)
 
 
-def _first_arrivals(lines: DataFrame, lateness: str) -> DataFrame:
+def _first_arrivals(lines: DataFrame, lateness: str, kept: Column | None = None) -> DataFrame:
     """Well-formed hits of a line stream, watermarked by ``CLOCK``, without the copies of a line that came before.
 
-    The state holds a SHA-256 digest of each line, which is far shorter than the line.
+    ``kept`` chooses hits by what their line says, before any state is kept for them. The state
+    holds a SHA-256 digest of each line, which is far shorter than the line.
     """
     parsed = parse_lines(lines).where(F.col("reason").isNull())
     hits = parsed.withColumn(CLOCK, F.least("ts", "ingest_ts")).withWatermark(CLOCK, lateness)
+    if kept is not None:
+        hits = hits.where(kept)
     return (hits.withColumn("line_digest", F.unhex(F.sha2("line", 256)))
             .dropDuplicatesWithinWatermark(["server", "file_name", "line_digest"]).drop("line_digest"))
 
@@ -67,7 +70,7 @@ def parsed_page_hit_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -
     Copies share their line and hence every field used by the counts below,
     so keeping whichever copy arrives first is exact for them.
     """
-    return _first_arrivals(lines, lateness).where(is_page("target"))
+    return _first_arrivals(lines, lateness, is_page("target"))
 
 
 def start_windowed_visitor_counts(page_hits: DataFrame, output: str, checkpoint: str,

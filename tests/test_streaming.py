@@ -272,3 +272,21 @@ def test_visit_state_is_kept_on_disk(spark, tmp_path):
     with open(os.path.join(ck, "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert [r.hits for r in visits.read_all_visits(spark, out, ck).collect()] == [2]
+
+
+def test_state_against_copies_is_small_and_on_disk(spark, tmp_path):
+    from hitcount.streaming import logs
+
+    told = [("10.0.0.1", 1, "/a"), ("10.0.0.1", 1, "/a"), ("10.0.0.1", 1, "/a.css"), ("10.0.0.2", 2, "/" + "b" * 5000)]
+    lines = _put_log(spark, str(tmp_path / "src"), told)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    for name, hits, kept in (("pages", logs.parsed_page_hit_stream(lines), 2), ("all", logs.all_hit_stream(lines), 3)):
+        out, ck = str(tmp_path / name), str(tmp_path / f"{name}-ck")
+        logs.start_windowed_visitor_counts(hits, out, ck, "1 minute").awaitTermination()
+        assert spark.conf.get(provider) == before
+        with open(os.path.join(ck, "offsets", "0")) as offsets:
+            assert "RocksDBStateStoreProvider" in offsets.read()
+        state = spark.read.format("statestore").option("operatorId", 1).load(ck).select("key.*").collect()
+        assert [len(r.line_digest) for r in state] == [32] * kept
+        assert sum(r.hits for r in logs.read_window_counts(spark, out, ck).collect()) == kept
