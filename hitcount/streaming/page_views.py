@@ -73,14 +73,14 @@ def close_visits(spark: SparkSession, output: str, batch: int, flush: bool = Fal
         hits = (hits.where((F.col("date") >= first_day) & (F.unix_micros("ts") >= meta.pending_from_us))
                 .join(emitted, "remote_addr", "left")
                 .where(F.col("until_us").isNull() | (F.unix_micros("ts") > F.col("until_us"))).drop("until_us"))
-    hits = hits.drop("batch", "date").checkpoint(eager=True)
-    batch_max = hits.select(F.max(F.unix_micros("ingest_ts"))).first()[0]
+    # Stored once, as the views, the oldest open hit and the frontier are all told from the labelled hits.
+    visits = sessionize(hits.drop("batch", "date")).withColumn("_us", F.unix_micros("ts")).checkpoint()
+    batch_max = visits.select(F.max(F.unix_micros("ingest_ts"))).first()[0]
     seen = [v for v in (max_seen, batch_max) if v is not None]
     if not seen:
         return
     max_us = max(seen)
     watermark = (1 << 62) if flush else max_us - lateness_seconds * 1_000_000
-    visits = sessionize(hits).withColumn("_us", F.unix_micros("ts"))
     ends = visits.groupBy("session").agg(F.max("_us").alias("_end"))
     closed = ends.where(F.col("_end") + gap_us < watermark)
     done = visits.join(closed, "session", "left_semi")

@@ -290,3 +290,21 @@ def test_state_against_copies_is_small_and_on_disk(spark, tmp_path):
         state = spark.read.format("statestore").option("operatorId", 1).load(ck).select("key.*").collect()
         assert [len(r.line_digest) for r in state] == [32] * kept
         assert sum(r.hits for r in logs.read_window_counts(spark, out, ck).collect()) == kept
+
+
+def test_each_micro_batch_finds_its_visits_once(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from hitcount.streaming import page_views
+
+    labelled, sessionize = spark.sparkContext.accumulator(0), page_views.sessionize
+
+    def count(session):
+        labelled.add(1)
+        return session
+
+    counted = F.udf(count).asNondeterministic()
+    monkeypatch.setattr(page_views, "sessionize", lambda hits: sessionize(hits).withColumn("session", counted("session")))
+    lines = _put_log(spark, str(tmp_path / "src"), [(f"10.0.0.{i % 3}", i, "/a") for i in range(12)])
+    page_views.start_page_views(lines, str(tmp_path / "out"), str(tmp_path / "ck"), lateness_seconds=0).awaitTermination()
+    assert labelled.value == 12
