@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitcount.session import checkpoint_root
+from hitcount.session import checkpoint_root, checkpoint_rows
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -43,6 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mark == before or mark[0] == 0:
             break
         before = mark
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = checkpoint_rows(_small_star(_large_star(edges)), 2 * mark[0])  # a step may add a loop for each edge
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitcount.llm.components import connected_components
-from hitcount.session import checkpoint_root
+from hitcount.session import checkpoint_root, checkpoint_rows
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -135,11 +135,12 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS, cell_rows: int = CELL_R
             .select(F.explode(links("fps")).alias("link")).select("link.*").distinct())
 
 
-def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
-    """(``doc_id``, ``fp``, ``component``, ``component_id``) of every row; ``component`` is a fingerprint."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, int]:
+    """(``doc_id``, ``fp``, ``component``, ``component_id``) of every row, and their number; ``component`` is a fingerprint."""
     checkpoint_root(docs.sparkSession)
     own = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = own.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).checkpoint()
+    n_rows = own.count()
+    distinct = checkpoint_rows(own.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")), n_rows)
     linked = distinct.join(connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp"), "fp")
     # One component may hold a large share of all fingerprints, so each is dealt into parts.
     least = (linked.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -147,13 +148,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, ma
     named = (linked.withColumn("part", F.pmod(F.xxhash64("fp"), F.lit(COMPONENT_PARTS)).cast("int"))
              .join(least, ["component", "part"]).select("fp", "component", "component_id"))
     alone = F.col("component").isNull()
-    every = distinct.join(named, "fp", "left").select(
+    every = checkpoint_rows(distinct.join(named, "fp", "left").select(
         "fp", F.coalesce("component", "fp").alias("component"),
-        F.when(alone, F.col("least")).otherwise(F.col("component_id")).alias("component_id"), "n").checkpoint()
+        F.when(alone, F.col("least")).otherwise(F.col("component_id")).alias("component_id"), "n"), n_rows)
     # Exact copies share a fingerprint, so common ones are looked up where their rows lie, not shuffled to one task.
-    is_common = F.col("n") > own.count() / COMMON_SHARE
+    is_common = F.col("n") > n_rows / COMMON_SHARE
     common, rare = F.broadcast(every.where(is_common).drop("n")), every.where(~is_common).drop("n")
-    return own.join(common, "fp").unionByName(own.join(common.select("fp"), "fp", "left_anti").join(rare, "fp"))
+    return own.join(common, "fp").unionByName(own.join(common.select("fp"), "fp", "left_anti").join(rare, "fp")), n_rows
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,7 +170,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Copies are folded into one row per fingerprint before any search, so a large
     group of copies costs one fingerprint.
     """
-    return _grouped(docs, id_col, text_col, shingle_words, max_bits).select(
+    rows, _ = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    return rows.select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -180,10 +182,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     All columns stay. Where rows share an id, the fingerprint tells them apart,
     and of equal rows one stays.
     """
-    rows = _grouped(docs, id_col, text_col, shingle_words, max_bits).checkpoint()
-    kept = (rows.where("doc_id <=> component_id").groupBy("component")
-            .agg(F.min("doc_id").alias("id"), F.min("fp").alias("fp")).select("id", "fp").checkpoint())
-    shared = rows.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").checkpoint()
+    rows, n_rows = _grouped(docs, id_col, text_col, shingle_words, max_bits)
+    rows = checkpoint_rows(rows, n_rows)
+    kept = checkpoint_rows(rows.where("doc_id <=> component_id").groupBy("component")
+                           .agg(F.min("doc_id").alias("id"), F.min("fp").alias("fp")).select("id", "fp"), n_rows)
+    shared = checkpoint_rows(rows.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null"), n_rows)
     whole = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if shared.isEmpty():
         return whole.join(kept, "id", "left_semi").select("row.*")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitcount.session import checkpoint_root
+from hitcount.session import checkpoint_root, checkpoint_rows
 
 SEQUENCE_TOKENS = 4096
 TOKENIZER = "word_bpe_49k.json"
@@ -238,14 +238,16 @@ def _epoch(number: int, capacity: int):
     return step
 
 
-def _packed_in_groups(pieces: DataFrame, capacity: int, n_groups: int, turn: int, islands: int, epochs: int) -> DataFrame:
+def _packed_in_groups(pieces: DataFrame, n_pieces: int, capacity: int, n_groups: int, turn: int, islands: int,
+                      epochs: int) -> DataFrame:
     """The best packing of each group: ``row``, ``length``, ``group``, ``own_bin``, ``spare``."""
     state = (pieces.select("row", "length", F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(n_groups)).alias("group"))
              .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
              .withColumns({"own_bin": F.lit(-1).cast("long"), "guest_bin": F.lit(-1).cast("long")}))
     columns = "row long, length long, group long, island int, own_bin long, spare boolean"
     for epoch in range(epochs):
-        state = state.groupBy("group", "island").applyInPandas(_epoch(epochs * turn + epoch, capacity), columns).checkpoint()
+        evolved = state.groupBy("group", "island").applyInPandas(_epoch(epochs * turn + epoch, capacity), columns)
+        state = checkpoint_rows(evolved, n_pieces * islands, costly=True)
         if epoch + 1 < epochs:
             guests = state.select("row", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"),
                                   F.col("own_bin").alias("guest_bin"))
@@ -268,8 +270,9 @@ def pack_sequences(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, gr
     rows = pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("own"), "length").checkpoint()
     loose, turn, settled = rows.where(F.col("length") < sequence_tokens).select("row", "length"), 0, None
     while True:
-        n_groups = -(-loose.count() // group_pieces) or 1
-        packed = _packed_in_groups(loose, sequence_tokens, n_groups, turn, islands, epochs)
+        n_loose = loose.count()
+        n_groups = -(-n_loose // group_pieces) or 1
+        packed = _packed_in_groups(loose, n_loose, sequence_tokens, n_groups, turn, islands, epochs)
         # Sequences of group g are g, g + n_groups, ... of their turn; full pieces get negative numbers.
         numbered = packed.withColumn("sequence_id", F.col("own_bin") * n_groups + F.col("group") + F.lit(turn << 48))
         done = (numbered if n_groups == 1 else numbered.where("not spare")).select("row", "length", "sequence_id")

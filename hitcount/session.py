@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so that day and hour boundaries, gaps and
 # formatted times never shift with the machine's zone; adaptive execution so
@@ -65,6 +65,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/hitcount-{purpose}-{uuid.uuid4().hex}"
 
 
+#: Rows that are worth a file of their own in ``checkpoint_rows``.
+_FILE_ROWS = 8192
+
+
+def checkpoint_rows(rows: DataFrame, most: int, costly: bool = False) -> DataFrame:
+    """Checkpoint narrow ``rows``, about ``most`` of them at most, in no more files than so many rows fill.
+
+    A checkpoint has a file for every partition, and for each one an executor may have to start a
+    process that sets its permissions. The step that makes the rows runs in as many tasks as there are files.
+    If it is ``costly``, it keeps its own tasks and its rows are shuffled into the files.
+    """
+    files = -(-most // _FILE_ROWS) or 1
+    return (rows.repartition(files) if costly else rows.coalesce(files)).checkpoint()
+
+
 @contextmanager
 def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Let what runs inside shuffle into at least ``partitions``, for steps whose rows outgrow their input.

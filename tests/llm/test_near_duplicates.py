@@ -79,6 +79,23 @@ def test_components_of_chains_and_loops(spark):
     assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(41)] + [(100, 100), (101, 100), (102, 100)]
 
 
+def test_few_links_are_stored_in_few_files(spark, monkeypatch):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    conf = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        found = connected_components(edges).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(map(tuple, found)) == [(i, 0) for i in range(31)]
+    assert len(stored) > 2 and all(rows.rdd.getNumPartitions() == 1 for rows in stored[1:])
+
+
 def test_groups_match_comparing_all_pairs(documents, words):
     base = words(300, 3)
     rows = [(9, base), (4, base), (4, base), (12, base.replace(" ", "\n", 5).upper()), (7, words(200, 4)), (5, None), (3, ""),
